@@ -130,6 +130,11 @@ def _sum_moments(arr: Column) -> Column:
     )
 
 
+def geometry_moments(geom: str | Column) -> Column:
+    """Summed area moments STRUCT(a, mx, my) of a (multi)polygon region, to be added across rows."""
+    return _sum_moments(F.transform(col_of(geom), _polygon_moments))
+
+
 def geometry_centroid(geom: str | Column) -> Column:
     """Area centroid STRUCT(x, y) of a (multi)polygon region; NULL when its area is 0."""
     return let(
