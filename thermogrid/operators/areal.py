@@ -156,18 +156,38 @@ def assign_cell(points: DataFrame, cells: DataFrame, bin_size: float = CELL_BIN)
     return inside.unionByName(near)
 
 
-def centroid_daily(assigned: DataFrame, clean: DataFrame) -> DataFrame:
-    """Daily values of each assigned cell; an assignment whose cell has no clean row gives one NULL row.
+def cells_with_weather(clean: DataFrame) -> DataFrame:
+    """Distinct grid points present in the clean weather (one small partial aggregate per input partition)."""
+    return clean.select("num_maille").distinct()
+
+
+def centroid_daily_matched(assigned: DataFrame, clean: DataFrame) -> DataFrame:
+    """Daily values of each assigned cell, for the cells that have clean rows.
 
-    The assignments (one or a few rows per municipality) are the broadcast side of a right outer join, so the
+    The assignments (one or a few rows per municipality) are the broadcast build side of an inner join, so the
     daily weather streams through without being shuffled.
     """
     a = broadcast_if_small(assigned.select("insee_com", "maille"))
     w = clean.select("num_maille", "date", "year", "t_q", "tsup_h_q", "tinf_h_q", "ff_q", "hu_q")
-    joined = w.join(a, w.num_maille == a.maille, "right")
+    joined = w.join(a, w.num_maille == a.maille, "inner")
     return joined.select("insee_com", "maille", "date", "year", "t_q", "tsup_h_q", "tinf_h_q", "ff_q", "hu_q")
 
 
+def centroid_daily_unmatched(assigned: DataFrame, clean: DataFrame) -> DataFrame:
+    """One all-NULL row per assignment whose cell has no clean row at all."""
+    have = broadcast_if_small(cells_with_weather(clean))
+    lost = assigned.select("insee_com", "maille").join(have, F.col("maille") == have.num_maille, "left_anti")
+    return lost.select(
+        "insee_com", "maille", F.lit(None).cast("date").alias("date"), F.lit(None).cast("int").alias("year"),
+        *[F.lit(None).cast("double").alias(c) for c in ("t_q", "tsup_h_q", "tinf_h_q", "ff_q", "hu_q")],
+    )
+
+
+def centroid_daily(assigned: DataFrame, clean: DataFrame) -> DataFrame:
+    """Daily values of each assigned cell; an assignment whose cell has no clean row gives one NULL row."""
+    return centroid_daily_matched(assigned, clean).unionByName(centroid_daily_unmatched(assigned, clean))
+
+
 def code_map(commune_codes: DataFrame) -> DataFrame:
     """Distinct (municipality, area code) pairs, overseas municipalities left out."""
     return commune_codes.where(~is_overseas_code("com23_code")).select("com23_code", "pmsi23_code").distinct()

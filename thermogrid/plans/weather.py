@@ -201,3 +201,21 @@ def run_clean_weather(spark: SparkSession, data_dir: str, out_dir: str) -> dict[
 def read_clean_weather(spark: SparkSession, path: str) -> DataFrame:
     """A clean table written by `run_clean_weather`, with its columns in the documented order."""
     return spark.read.parquet(path).select(*[F.col(c) for c in CLEAN_COLUMNS]).withColumn("year", F.col("year").cast(T.IntegerType()))
+
+
+def stream_clean_weather_query(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Clean the raw delivery with the streaming job until caught up; returns the output table.
+
+    The stream watches `data_dir` for raw delivery files (`weather_grid_raw*.parquet`, a file or a folder of
+    parts). Without `out_dir`, the table and the stream checkpoint go to a fresh folder below the shared folder.
+    """
+    from thermogrid.session import new_run_folder
+    from thermogrid.streaming.weather import clean_weather_until_caught_up
+
+    folder = out_dir or new_run_folder(spark, "stream_clean_weather")
+    return clean_weather_until_caught_up(
+        spark, data_dir, Layers(spark, data_dir).grid_points, f"{folder}/clean_weather",
+        f"{folder}/_stream_checkpoint", max_files_per_trigger=max_files_per_trigger,
+        reader_options={"pathGlobFilter": "weather_grid_raw*.parquet"},
+    )
