@@ -74,7 +74,7 @@ def quarantine_weather(raw: DataFrame, grid_points: DataFrame) -> DataFrame:
     """Every raw row (repeats included) that cannot enter the clean table, with the first failing reason.
 
     'bad_date': DATE NULL or not a real yyyymmdd date; 'unknown_point': coordinates that match no grid point.
-    Rows with a valid date outside the summer months are not rejects.
+    Rows with a valid date outside the summer months are not rejects, whatever their point.
     """
     parsed = raw.select(
         "LAMBX", "LAMBY", "DATE", "T_Q",
@@ -85,9 +85,10 @@ def quarantine_weather(raw: DataFrame, grid_points: DataFrame) -> DataFrame:
         grid_points.select(F.col("lambx").alias("_px"), F.col("lamby").alias("_py")).distinct()
     )
     known = parsed.join(pts, (F.col("_lambx") == F.col("_px")) & (F.col("_lamby") == F.col("_py")), "left")
+    summer = (F.month("_date") >= SUMMER_MONTHS[0]) & (F.month("_date") <= SUMMER_MONTHS[1])
     reason = (
         F.when(F.col("_date").isNull(), F.lit("bad_date"))
-        .when(F.col("_px").isNull(), F.lit("unknown_point"))
+        .when(summer & F.col("_px").isNull(), F.lit("unknown_point"))
     )
     return known.select("LAMBX", "LAMBY", "DATE", "T_Q", reason.alias("reason")).where(F.col("reason").isNotNull())
 
