@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional dot part (or a leading dot). No exponent, no
-# decimal comma, no thousands separator.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 EIGHT_DIGITS = r"^[0-9]{8}$"
 
 
@@ -22,19 +19,28 @@ def col_of(c: str | Column) -> Column:
 
 def strip_blanks(c: str | Column) -> Column:
     """Remove surrounding blanks (spaces and tabs)."""
-    return F.regexp_replace(col_of(c), r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(col_of(c), F.lit(" \t"))
+
+
+def _plain_number(s: Column) -> Column:
+    """DOUBLE of a plain dotted decimal with an optional sign, else NULL.
+
+    The text is first checked to hold only digits, dot and sign characters (a character translation, far
+    cheaper than a regular expression); the cast then rejects every malformed arrangement of them ('1.2.3',
+    '+-1', '.'), and the check has already rejected what a cast alone would accept ('1e3', 'NaN', '1d').
+    """
+    only_number_chars = (F.length(s) > 0) & (F.length(F.translate(s, "0123456789.+-", "")) == 0)
+    return F.when(only_number_chars, s.try_cast("double"))
 
 
 def parse_number(c: str | Column) -> Column:
     """Text to DOUBLE: surrounding blanks removed, a plain dotted decimal kept, anything else NULL."""
-    s = strip_blanks(c)
-    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
+    return _plain_number(strip_blanks(c))
 
 
 def parse_decimal_comma(c: str | Column) -> Column:
     """Text with a decimal comma (or dot) to DOUBLE; blanks around ignored; unparseable text is NULL."""
-    s = F.translate(strip_blanks(c), ",", ".")
-    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
+    return _plain_number(F.translate(strip_blanks(c), ",", "."))
 
 
 def parse_yyyymmdd(c: str | Column) -> Column:
