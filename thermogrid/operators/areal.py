@@ -23,7 +23,7 @@ from thermogrid.functions import geometry as G
 from thermogrid.functions.values import dept_of, is_metropolitan_code, is_overseas_code
 from thermogrid.functions.weighted import weighted_mean_skip_missing, weighted_mean_strict
 from thermogrid.operators import spatial as S
-from thermogrid.operators.joins import broadcast_if_small
+from thermogrid.operators.joins import broadcast_derived, broadcast_if_small
 from thermogrid.session import materialize
 
 CELL_BIN = 8000.0  # metres: one 8 km grid cell
@@ -71,7 +71,7 @@ def overlay_weights(cells: DataFrame, municipalities: DataFrame, include: Sequen
 
 def weighted_overlay_daily(clean: DataFrame, weights: DataFrame) -> DataFrame:
     """Area-weighted municipal daily values from every clean row of the overlapping cells."""
-    w = broadcast_if_small(weights.select(F.col("maille").alias("num_maille"), "insee_com", "weight_fraction"))
+    w = broadcast_derived(weights.select(F.col("maille").alias("num_maille"), "insee_com", "weight_fraction"))
     joined = clean.select("num_maille", "date", *DAILY_VALUES.values()).join(w, "num_maille")
     return joined.groupBy("insee_com", "date").agg(*[
         weighted_mean_skip_missing(src, "weight_fraction").alias(dst) for dst, src in DAILY_VALUES.items()
@@ -156,27 +156,26 @@ def assign_cell(points: DataFrame, cells: DataFrame, bin_size: float = CELL_BIN)
     return inside.unionByName(near)
 
 
-def cells_with_weather(clean: DataFrame) -> DataFrame:
-    """Distinct grid points present in the clean weather (one small partial aggregate per input partition)."""
-    return clean.select("num_maille").distinct()
-
-
 def centroid_daily_matched(assigned: DataFrame, clean: DataFrame) -> DataFrame:
     """Daily values of each assigned cell, for the cells that have clean rows.
 
     The assignments (one or a few rows per municipality) are the broadcast build side of an inner join, so the
     daily weather streams through without being shuffled.
     """
-    a = broadcast_if_small(assigned.select("insee_com", "maille"))
+    a = broadcast_derived(assigned.select("insee_com", "maille"))
     w = clean.select("num_maille", "date", "year", "t_q", "tsup_h_q", "tinf_h_q", "ff_q", "hu_q")
-    joined = w.join(a, w.num_maille == a.maille, "inner")
-    return joined.select("insee_com", "maille", "date", "year", "t_q", "tsup_h_q", "tinf_h_q", "ff_q", "hu_q")
+    return w.join(a, w.num_maille == a.maille, "inner").select(
+        "insee_com", "maille", "date", "year", "t_q", "tsup_h_q", "tinf_h_q", "ff_q", "hu_q")
+
 
+def centroid_daily_unmatched(assigned: DataFrame, cells_with_rows: DataFrame) -> DataFrame:
+    """One all-NULL row per assignment whose cell is not among `cells_with_rows` (column `maille`).
 
-def centroid_daily_unmatched(assigned: DataFrame, clean: DataFrame) -> DataFrame:
-    """One all-NULL row per assignment whose cell has no clean row at all."""
-    have = broadcast_if_small(cells_with_weather(clean))
-    lost = assigned.select("insee_com", "maille").join(have, F.col("maille") == have.num_maille, "left_anti")
+    The cell list is reduced to distinct cells (partial aggregation in every input partition) before the anti
+    join, so only one row per cell and partition is shuffled.
+    """
+    have = cells_with_rows.select(F.col("maille").alias("_have")).distinct()
+    lost = assigned.select("insee_com", "maille").join(have, F.col("maille") == F.col("_have"), "left_anti")
     return lost.select(
         "insee_com", "maille", F.lit(None).cast("date").alias("date"), F.lit(None).cast("int").alias("year"),
         *[F.lit(None).cast("double").alias(c) for c in ("t_q", "tsup_h_q", "tinf_h_q", "ff_q", "hu_q")],
@@ -184,8 +183,13 @@ def centroid_daily_unmatched(assigned: DataFrame, clean: DataFrame) -> DataFrame
 
 
 def centroid_daily(assigned: DataFrame, clean: DataFrame) -> DataFrame:
-    """Daily values of each assigned cell; an assignment whose cell has no clean row gives one NULL row."""
-    return centroid_daily_matched(assigned, clean).unionByName(centroid_daily_unmatched(assigned, clean))
+    """Daily values of each assigned cell; an assignment whose cell has no clean row gives one all-NULL row.
+
+    The weather is read once: the matched rows are stored, and the assignments left without any row are found
+    from them rather than from a second pass over the weather.
+    """
+    matched = materialize(centroid_daily_matched(assigned, clean))
+    return matched.unionByName(centroid_daily_unmatched(assigned, matched))
 
 
 def code_map(commune_codes: DataFrame) -> DataFrame:

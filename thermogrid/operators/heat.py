@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from thermogrid.functions.values import col_of, dept_of, flag, pad_dept
 from thermogrid.operators import episodes as E
-from thermogrid.operators.joins import broadcast_if_small
+from thermogrid.operators.joins import broadcast_derived, broadcast_if_small
 
 # Percentile levels of the percentile definitions, and the column suffix naming each one.
 PERCENTILES = {"90p": 0.90, "95p": 0.95, "97_5p": 0.975, "99_5p": 0.995}
@@ -113,7 +113,7 @@ def dept_percentiles(series: DataFrame, code: str = "pmsi23_code", value: str =
 
 def pctl_series(df: DataFrame, keys: Sequence[str], pctl: DataFrame, code: str = "pmsi23_code") -> DataFrame:
     """Percentile day flags, two- and three-row minimum durations, and their fused forms."""
-    thr = broadcast_if_small(pctl.withColumnRenamed("dpt", "_p_dpt"))
+    thr = broadcast_derived(pctl.withColumnRenamed("dpt", "_p_dpt"))
     out = df.withColumn("_dpt", dept_of(code))
     out = out.join(thr, out._dpt == thr._p_dpt, "left").drop("_dpt", "_p_dpt")
     out = out.withColumns({

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from thermogrid.operators import areal as A
 from thermogrid.operators.spatial import filter_grid
 from thermogrid.plans.weather import clean_weather
+from thermogrid.session import materialize
 from thermogrid.sources.tables import Layers
 
 
@@ -71,8 +72,13 @@ def area_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Area daily rows with a known code and date, the input of every heatwave definition."""
-    return area_daily_query(spark, data_dir).where(F.col("pmsi23_code").isNotNull() & F.col("date").isNotNull())
+    """Area daily rows with a known code and date, the input of every heatwave definition.
+
+    Stored once (below the shared checkpoint folder), so the definitions and the percentile thresholds built on
+    it read the stored rows instead of re-running the mapping chain.
+    """
+    return materialize(
+        area_daily_query(spark, data_dir).where(F.col("pmsi23_code").isNotNull() & F.col("date").isNotNull()))
 
 
 # ---------------------------------------------------------------------------------------------------------------

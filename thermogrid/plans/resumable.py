@@ -82,7 +82,7 @@ def build_area_daily_by_year(spark: SparkSession, data_dir: str, out_path: str,
         if stop_after is not None and len(written) >= stop_after:
             break
         if unit == NULL_UNIT:
-            muni = A.centroid_daily_unmatched(assigned, clean)
+            muni = A.centroid_daily_unmatched(assigned, clean.select(F.col("num_maille").alias("maille")))
         else:
             muni = A.centroid_daily_matched(assigned, clean.where(F.col("year") == int(unit)))
         _write_unit(A.area_daily(muni, t.commune_codes, t.commune_population), out_path)
