@@ -52,6 +52,11 @@ def attach_grid_points(parsed: DataFrame, grid_points: DataFrame, how: str = "in
 
 def clean_rows(raw: DataFrame, grid_points: DataFrame, months: tuple[int, int] | None = SUMMER_MONTHS) -> DataFrame:
     """Valid, known-point raw rows with typed columns, before repeats are removed."""
+    if months is not None:
+        # a cheap text test first: a valid yyyymmdd date in these months has these month digits, so the full date
+        # and value parsing runs only on rows that can pass
+        digits = [f"{m:02d}" for m in range(months[0], months[1] + 1)]
+        raw = raw.where(F.substring("DATE", 5, 2).isin(digits))
     parsed = parse_raw_weather(raw).where(F.col("_date").isNotNull())
     if months is not None:
         m = F.month("_date")
