@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermogrid.operators import areal as A
 from thermogrid.operators import diagnostics as D
+from thermogrid.session import materialize
 from thermogrid.sources.tables import Layers
 
 
 def _pieces_and_pick(t: Layers) -> tuple[DataFrame, DataFrame]:
-    pieces = A.population_pieces(t.pop_squares, t.municipalities)
+    """Square pieces of every municipality (stored once: the overlay is the costly step) and the chosen ones."""
+    pieces = materialize(A.population_pieces(t.pop_squares, t.municipalities))
     return pieces, A.pop_centroid_pick(pieces)
 
 
