@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 GEOMETRY = T.ArrayType(T.ArrayType(T.ArrayType(T.StructType([
@@ -80,3 +81,8 @@ class Layers:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+def read_year(spark: SparkSession, path: str, year: int) -> DataFrame:
+    """One year of a table written partitioned by `year` (only that partition's files are listed and read)."""
+    return spark.read.parquet(path).where(F.col("year") == year)
