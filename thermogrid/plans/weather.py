@@ -50,8 +50,8 @@ def attach_grid_points(parsed: DataFrame, grid_points: DataFrame, how: str = "in
     return parsed.join(pts, cond, how)
 
 
-def clean_rows(raw: DataFrame, grid_points: DataFrame, months: tuple[int, int] | None = SUMMER_MONTHS) -> DataFrame:
-    """Valid, known-point raw rows with typed columns, before repeats are removed."""
+def parsed_rows(raw: DataFrame, months: tuple[int, int] | None = SUMMER_MONTHS) -> DataFrame:
+    """Parsed raw rows (_date, _lambx, _lamby and the values) with a valid date, in the given months."""
     if months is not None:
         # a cheap text test first: a valid yyyymmdd date in these months has these month digits, so the full date
         # and value parsing runs only on rows that can pass
@@ -61,6 +61,11 @@ def clean_rows(raw: DataFrame, grid_points: DataFrame, months: tuple[int, int] |
     if months is not None:
         m = F.month("_date")
         parsed = parsed.where((m >= months[0]) & (m <= months[1]))
+    return parsed
+
+
+def with_grid_points(parsed: DataFrame, grid_points: DataFrame) -> DataFrame:
+    """Clean columns of parsed rows: the matching grid point's attributes and the date's parts."""
     joined = attach_grid_points(parsed, grid_points)
     return joined.select(
         "num_maille", "lambx", "lamby", "lat_dg", "lon_dg",
@@ -70,9 +75,19 @@ def clean_rows(raw: DataFrame, grid_points: DataFrame, months: tuple[int, int] |
     )
 
 
+def clean_rows(raw: DataFrame, grid_points: DataFrame, months: tuple[int, int] | None = SUMMER_MONTHS) -> DataFrame:
+    """Valid, known-point raw rows with typed columns, before repeats are removed."""
+    return with_grid_points(parsed_rows(raw, months), grid_points)
+
+
 def clean_weather(raw: DataFrame, grid_points: DataFrame) -> DataFrame:
-    """Extended-summer typed rows attached to grid cells; one row per distinct content."""
-    return clean_rows(raw, grid_points).distinct()
+    """Extended-summer typed rows attached to grid cells; one row per distinct content.
+
+    Repeats are removed on the parsed coordinates, date and values (8 columns) before the grid point's attributes
+    and the date's parts are attached: those follow from the point and the date, and grid points are distinct
+    rows, so the result is the same as removing repeats of the full rows, with a narrower shuffle.
+    """
+    return with_grid_points(parsed_rows(raw).distinct(), grid_points)
 
 
 def quarantine_weather(raw: DataFrame, grid_points: DataFrame) -> DataFrame:
