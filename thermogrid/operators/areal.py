@@ -131,12 +131,8 @@ def municipality_centroids(picked: DataFrame, municipalities: DataFrame) -> Data
     )
 
 
-def assign_cell(points: DataFrame, cells: DataFrame, bin_size: float = CELL_BIN) -> DataFrame:
-    """Grid cell(s) holding each point (closed squares, border points match every touching cell).
-
-    Points in no cell get the nearest cell (distance to the square, ties to the smallest maille), flagged
-    nearest = true.
-    """
+def _inside_and_nearest(points: DataFrame, cells: DataFrame, bin_size: float) -> tuple[DataFrame, DataFrame | None]:
+    """(points in a cell, points in none with their nearest cell and distance) for centroid points."""
     key = ["insee_com", "id_inspire"]
     rects = cell_rects(cells)
     # one row per municipality, used four times below: computed once
@@ -149,11 +145,42 @@ def assign_cell(points: DataFrame, cells: DataFrame, bin_size: float = CELL_BIN)
         outside.select(F.min("x").alias("a"), F.min("y").alias("b"), F.max("x").alias("c"), F.max("y").alias("d"))
     ).agg(F.min("a"), F.min("b"), F.max("c"), F.max("d")).first()
     if ext is None or any(v is None for v in ext):
-        return inside
+        return inside, None
     extent = max(ext[2] - ext[0], ext[3] - ext[1]) * 2.0 + bin_size
     near = S.nearest_rect(outside, key, "x", "y", rects, "maille", bin_size, extent)
-    near = near.join(outside, key).select(*key, "x", "y", "maille", F.lit(True).alias("nearest"))
-    return inside.unionByName(near)
+    near = near.join(outside, key).select(*key, "x", "y", "maille", F.lit(True).alias("nearest"), "distance")
+    return inside, near
+
+
+def assign_cell(points: DataFrame, cells: DataFrame, bin_size: float = CELL_BIN) -> DataFrame:
+    """Grid cell(s) holding each point (closed squares, border points match every touching cell).
+
+    Points in no cell get the nearest cell (distance to the square, ties to the smallest maille), flagged
+    nearest = true.
+    """
+    inside, near = _inside_and_nearest(points, cells, bin_size)
+    return inside if near is None else inside.unionByName(near.drop("distance"))
+
+
+def nearest_cell_fallback(points: DataFrame, cells: DataFrame, bin_size: float = CELL_BIN) -> DataFrame:
+    """Points lying in no cell, with the nearest cell and the distance to its square (m), for review."""
+    _, near = _inside_and_nearest(points, cells, bin_size)
+    if near is None:
+        return points.sparkSession.createDataFrame(
+            [], "insee_com string, id_inspire string, x double, y double, maille bigint, distance double")
+    return near.select("insee_com", "id_inspire", "x", "y", "maille", "distance")
+
+
+def overlay_pieces(cells: DataFrame, municipalities: DataFrame, bin_size: float = CELL_BIN) -> DataFrame:
+    """Every territory cell ∩ metropolitan municipality piece of positive area, with both attribute sets."""
+    rects = cell_rects(territory_cells(cells))
+    munis = filter_metropolitan(municipalities).select("insee_com", "geom").distinct()
+    pieces = S.overlay_rect_pieces(munis, ["insee_com"], rects, ["maille"], bin_size)
+    cell_attrs = broadcast_if_small(territory_cells(cells).select("maille", "pays", "code_dept", "code_reg", "nature"))
+    names = broadcast_if_small(filter_metropolitan(municipalities).groupBy("insee_com", "dept").agg(
+        F.min("nom").alias("nom")))
+    return pieces.join(cell_attrs, "maille").join(names, "insee_com").select(
+        "maille", "pays", "code_dept", "code_reg", "nature", "insee_com", "nom", "dept", "area")
 
 
 def centroid_daily_matched(assigned: DataFrame, clean: DataFrame) -> DataFrame:

@@ -146,3 +146,14 @@ def episodes_of(table: DataFrame, flag_col: str, keys: Sequence[str], value: str
         F.min("date").alias("start_date"), F.max("date").alias("end_date"),
         F.count(F.lit(1)).alias("n_days"), F.max(value).alias("peak_temp_mean"),
     ).drop("run_id")
+
+
+def episodes_by_definition(table: DataFrame, flags: Sequence[str], keys: Sequence[str],
+                           value: str = "temp_mean") -> DataFrame:
+    """Episodes (maximal runs of flag = 1 rows) of every flag column, one row per (definition, series, run).
+
+    The flags are unpivoted into (definition, flag) rows first, so all definitions share one window pass
+    partitioned by (definition, *keys): one shuffle however many definitions there are.
+    """
+    long = table.unpivot([*keys, "date", value], list(flags), "definition", "_flag")
+    return episodes_of(long, "_flag", ["definition", *keys], value)

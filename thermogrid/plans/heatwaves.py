@@ -146,6 +146,12 @@ def heatwave_episodes_query(spark: SparkSession, data_dir: str) -> DataFrame:
         "pmsi23_code", "year", "start_date", "end_date", "n_days", "peak_temp_mean")
 
 
+def heatwave_episodes_by_definition_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = H.with_year(heatwave_all_query(spark, data_dir))
+    return H.episodes_by_definition(t, YEARLY_FLAGS, KEYS).select(
+        "definition", "pmsi23_code", "year", "start_date", "end_date", "n_days", "peak_temp_mean")
+
+
 def grid_heatwave_sacs(clean: DataFrame, grid_points: DataFrame, sacs: DataFrame) -> DataFrame:
     """Dual-threshold heatwave days per grid cell, from cell-day means of the clean rows."""
     daily = clean.groupBy("num_maille", "date", "year").agg(

@@ -61,6 +61,16 @@ def assign_cell_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.assign_cell(municipality_centroids_query(spark, data_dir), cells)
 
 
+def nearest_cell_fallback_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    cells = filter_grid(Layers(spark, data_dir).grid_cells)
+    return A.nearest_cell_fallback(municipality_centroids_query(spark, data_dir), cells)
+
+
+def overlay_pieces_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Layers(spark, data_dir)
+    return A.overlay_pieces(t.grid_cells, t.municipalities)
+
+
 def centroid_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Layers(spark, data_dir)
     return A.centroid_daily(assign_cell_query(spark, data_dir), clean_weather(t.weather_grid_raw, t.grid_points))
