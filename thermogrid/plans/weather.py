@@ -116,12 +116,15 @@ def quarantine_weather(raw: DataFrame, grid_points: DataFrame) -> DataFrame:
 def weather_conflicting_keys(raw: DataFrame, grid_points: DataFrame) -> DataFrame:
     """Grid-point days delivered more than once, with how many distinct versions their values take."""
     rows = clean_rows(raw, grid_points, months=None)
-    version = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
+    # A set of the distinct versions per point and day: one shuffle (a distinct count would shuffle twice), and
+    # its size is bounded by the revisions of one day, not by how often a day was delivered, since repeats merge
+    # map-side. Adding 0.0 turns -0.0 into 0.0 so that set membership follows numeric equality.
+    version = F.struct(*[(F.col(c) + F.lit(0.0)).alias(c) for c in VALUE_COLUMNS])
     return (
         rows.groupBy("num_maille", "date")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct(version).alias("n_versions"),
+            F.size(F.collect_set(version)).cast("long").alias("n_versions"),
             F.min("t_q").alias("t_q_min"),
             F.max("t_q").alias("t_q_max"),
         )
