@@ -72,3 +72,19 @@ def test_weights_sum_to_one_per_municipality(spark, stored):
     data_dir, out, t = stored
     con = _sql(data_dir, out, "SELECT insee_com, sum(weight_fraction) AS s FROM overlay_weights GROUP BY 1")
     assert all(abs(s - 1.0) < 1e-9 for _, s in con.fetchall())
+
+
+def test_review_candidates(spark, stored):
+    data_dir, out, t = stored
+    pieces = spark.read.parquet(str(out / "population_pieces"))
+    picked = spark.read.parquet(str(out / "pop_centroid_pick"))
+    _check(D.missing_area_candidates(pieces, picked), _sql(data_dir, out, statement("review_candidates")))
+
+
+def test_repeated_keys(spark, stored):
+    data_dir, out, t = stored
+    picked = spark.read.parquet(str(out / "pop_centroid_pick"))
+    report = D.duplicate_keys([("municipalities", t.municipalities, "insee_com"),
+                               ("commune_codes", t.commune_codes, "com23_code"),
+                               ("pop_centroid_pick", picked, "insee_com")])
+    _check(report, _sql(data_dir, out, statement("repeated_keys")))
