@@ -47,18 +47,18 @@ def bbox_filter(layer: DataFrame, xmin: float | None = None, xmax: float | None
                 ymax: float | None = None) -> DataFrame:
     """Rows lying wholly inside the closed box; a missing bound takes the layer's own extreme.
 
-    The layer's extremes come from a one-row aggregate joined to every row (a broadcast of one row), so no
-    value passes through the driver.
+    The layer's extremes are one scalar subquery (a one-row aggregate evaluated once and inlined into the
+    filter), so no value passes through the driver and nothing is joined.
     """
-    bounds = layer_bbox(layer).select(
-        *[(F.lit(float(v)) if v is not None else F.col(k)).alias(f"_{k}")
-          for k, v in (("xmin", xmin), ("ymin", ymin), ("xmax", xmax), ("ymax", ymax))]
-    )
-    joined = layer.crossJoin(F.broadcast(bounds)) if any(v is None for v in (xmin, xmax, ymin, ymax)) else \
-        layer.select("*", *[F.lit(float(v)).alias(f"_{k}") for k, v in
-                            (("xmin", xmin), ("ymin", ymin), ("xmax", xmax), ("ymax", ymax))])
-    inside = G.geometry_within_box("geom", F.col("_xmin"), F.col("_ymin"), F.col("_xmax"), F.col("_ymax"))
-    return joined.where(inside).select("insee_com", "nom")
+    given = {"xmin": xmin, "ymin": ymin, "xmax": xmax, "ymax": ymax}
+    rows = layer
+    if any(v is None for v in given.values()):
+        # projected first: the bounds are then plain columns for the per-point test below
+        extremes = layer_bbox(layer).select(F.struct("xmin", "ymin", "xmax", "ymax")).scalar()
+        rows = layer.withColumn("_extremes", extremes)
+    box = {k: (F.lit(float(v)) if v is not None else F.col("_extremes").getField(k)) for k, v in given.items()}
+    inside = G.geometry_within_box("geom", box["xmin"], box["ymin"], box["xmax"], box["ymax"])
+    return rows.where(inside).select("insee_com", "nom")
 
 
 def to_lambert93(points: DataFrame) -> DataFrame:
