@@ -17,6 +17,7 @@ CASES = {
     "points_in_cells": (L.spatial_join_points_query, lambda: composed("grid_points_in_cells", "territory_cells")),
     "grid_heatwaves": (HW.grid_heatwave_sacs_query, lambda: composed("grid_cell_heatwaves", "clean_weather")),
     "area_perimeter": (L.polygon_area_query, lambda: statement("municipal_area_perimeter")),
+    "layer_box": (L.bbox_filter_query, lambda: statement("municipalities_in_box")),
 }
 
 
