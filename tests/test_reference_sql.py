@@ -18,6 +18,7 @@ CASES = {
     "grid_heatwaves": (HW.grid_heatwave_sacs_query, lambda: composed("grid_cell_heatwaves", "clean_weather")),
     "area_perimeter": (L.polygon_area_query, lambda: statement("municipal_area_perimeter")),
     "layer_box": (L.bbox_filter_query, lambda: statement("municipalities_in_box")),
+    "centroids": (L.polygon_centroid_query, lambda: statement("municipal_centroids")),
 }
 
 
