@@ -88,3 +88,17 @@ def test_repeated_keys(spark, stored):
                                ("commune_codes", t.commune_codes, "com23_code"),
                                ("pop_centroid_pick", picked, "insee_com")])
     _check(report, _sql(data_dir, out, statement("repeated_keys")))
+
+
+def test_area_roll_up_of_overlay_values(spark, stored, tmp_path):
+    """The area-weighted municipal values roll up by the same rule as the centroid values."""
+    data_dir, out, t = stored
+    daily = A.weighted_overlay_daily(clean_weather(t.weather_grid_raw, t.grid_points),
+                                     spark.read.parquet(str(out / "overlay_weights")))
+    daily.write.parquet(str(tmp_path / "overlay_daily"))
+    stored_daily = spark.read.parquet(str(tmp_path / "overlay_daily"))
+    area = A.area_daily(stored_daily, t.commune_codes, t.commune_population, {c: c for c in A.DAILY_VALUES})
+    con = duck(data_dir)
+    con.sql(f"CREATE VIEW centroid_daily AS SELECT insee_com, date, temp_mean AS t_q, temp_max AS tsup_h_q, "
+            f"temp_min AS tinf_h_q, wind AS ff_q, hum AS hu_q FROM read_parquet('{tmp_path / 'overlay_daily'}/*.parquet')")
+    _check(area, con.sql(statement("area_population_means")))

@@ -227,8 +227,14 @@ def code_map(commune_codes: DataFrame) -> DataFrame:
     return commune_codes.where(~is_overseas_code("com23_code")).select("com23_code", "pmsi23_code").distinct()
 
 
-def area_daily(muni_daily: DataFrame, commune_codes: DataFrame, commune_population: DataFrame) -> DataFrame:
-    """Population-weighted daily values per area code (NULL code and NULL date are groups of their own)."""
+def area_daily(muni_daily: DataFrame, commune_codes: DataFrame, commune_population: DataFrame,
+               values: dict[str, str] | None = None) -> DataFrame:
+    """Population-weighted daily values per area code (NULL code and NULL date are groups of their own).
+
+    `values` maps output columns to municipal columns; by default the centroid-method columns (t_q...). Values
+    from the area-weighted method already carry the output names: pass them mapped to themselves.
+    """
+    values = DAILY_VALUES if values is None else values
     cmap = broadcast_if_small(code_map(commune_codes))
     pop = broadcast_if_small(commune_population.select("com", "ptot"))
     rows = (
@@ -236,5 +242,5 @@ def area_daily(muni_daily: DataFrame, commune_codes: DataFrame, commune_populati
         .join(pop, muni_daily.insee_com == pop.com, "left")
     )
     return rows.groupBy("pmsi23_code", "date").agg(*[
-        weighted_mean_strict(src, "ptot").alias(dst) for dst, src in DAILY_VALUES.items()
+        weighted_mean_strict(src, "ptot").alias(dst) for dst, src in values.items()
     ])

@@ -81,6 +81,13 @@ def area_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.area_daily(centroid_daily_query(spark, data_dir), t.commune_codes, t.commune_population)
 
 
+def area_daily_overlay_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health-area daily values rolled up from the area-weighted municipal values (first mapping method)."""
+    t = Layers(spark, data_dir)
+    same = {c: c for c in A.DAILY_VALUES}
+    return A.area_daily(weighted_overlay_daily_query(spark, data_dir), t.commune_codes, t.commune_population, same)
+
+
 def area_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area daily rows with a known code and date, the input of every heatwave definition.
 
