@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermogrid.functions import geometry as G
 from thermogrid.functions.values import dept_of, is_metropolitan_code, is_overseas_code
 from thermogrid.functions.weighted import weighted_mean_skip_missing, weighted_mean_strict
 from thermogrid.operators import spatial as S

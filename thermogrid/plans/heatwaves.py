@@ -166,18 +166,3 @@ def grid_heatwave_sacs(clean: DataFrame, grid_points: DataFrame, sacs: DataFrame
 def grid_heatwave_sacs_query(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Layers(spark, data_dir)
     return grid_heatwave_sacs(clean_weather(t.weather_grid_raw, t.grid_points), t.grid_points, t.sacs_thresholds)
-
-
-# ---------------------------------------------------------------------------------------------------------------
-# Writers
-
-
-def run_heatwave_all(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the wide table as comma-separated text with a header and as Parquet, and the yearly report."""
-    table = heatwave_all_query(spark, data_dir)
-    csv_path, parquet_path, report_path = f"{out_dir}/heatwaves_csv", f"{out_dir}/heatwaves", f"{out_dir}/heatwave_days_by_year"
-    table.write.mode("overwrite").parquet(parquet_path)
-    stored = spark.read.parquet(parquet_path)
-    stored.write.mode("overwrite").option("header", True).csv(csv_path)
-    H.heatwave_days_by_year(stored, YEARLY_FLAGS).write.mode("overwrite").option("header", True).csv(report_path)
-    return {"csv": csv_path, "parquet": parquet_path, "yearly_report": report_path}

@@ -110,8 +110,3 @@ def dissolve_boundary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     munis = t.municipalities.select("insee_com", "geom").distinct()
     joined = munis.join(members, munis.insee_com == members.com23_code).select("pmsi23_code", "insee_com", "geom")
     return dissolve_by_key(joined, "pmsi23_code", "insee_com")
-
-
-def run_dissolve_boundary(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    dissolve_boundary_query(spark, data_dir).write.mode("overwrite").parquet(out_path)
-    return out_path

@@ -1,7 +1,7 @@
 """Jobs mapping grid weather to municipalities and health areas, over a folder of input layers.
 
-Each `*_query(spark, data_dir)` returns the deliverable as a DataFrame; `run_*` functions write it where a
-production run keeps it (weights reused by later daily runs, daily tables partitioned by year).
+Each `*_query(spark, data_dir)` returns the deliverable as a lazy DataFrame; `plans.jobs` writes the ones a
+production run keeps (weights reused by later daily runs, daily tables partitioned by year).
 """
 
 from __future__ import annotations
@@ -96,38 +96,3 @@ def area_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return materialize(
         area_daily_query(spark, data_dir).where(F.col("pmsi23_code").isNotNull() & F.col("date").isNotNull()))
-
-
-# ---------------------------------------------------------------------------------------------------------------
-# Writers
-
-
-def run_overlay_weights(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    """Compute the cell/municipality weights once and keep them as a table for later daily runs."""
-    overlay_weights_query(spark, data_dir).write.mode("overwrite").parquet(out_path)
-    return out_path
-
-
-def run_weighted_overlay_daily(spark: SparkSession, data_dir: str, weights_path: str, out_path: str) -> str:
-    """Daily municipal values from stored weights, written partitioned by year."""
-    t = Layers(spark, data_dir)
-    clean = clean_weather(t.weather_grid_raw, t.grid_points)
-    daily = A.weighted_overlay_daily(clean, spark.read.parquet(weights_path))
-    daily.withColumn("year", F.year("date")).write.mode("overwrite").partitionBy("year").parquet(out_path)
-    return out_path
-
-
-def run_municipality_centroids(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    municipality_centroids_query(spark, data_dir).write.mode("overwrite").parquet(out_path)
-    return out_path
-
-
-def run_centroid_daily(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    centroid_daily_query(spark, data_dir).write.mode("overwrite").partitionBy("year").parquet(out_path)
-    return out_path
-
-
-def run_area_daily(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    area = area_daily_query(spark, data_dir).withColumn("year", F.year("date"))
-    area.write.mode("overwrite").partitionBy("year").parquet(out_path)
-    return out_path

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from thermogrid.functions.values import parse_decimal_comma, parse_number, parse_yyyymmdd
 from thermogrid.operators.joins import broadcast_if_small
@@ -209,24 +208,6 @@ def reconcile_grid_coords_query(spark: SparkSession, data_dir: str) -> DataFrame
     return reconcile_grid_coords(t.grid_points, t.grid_points_ext)
 
 
-def run_clean_weather(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the clean table partitioned by year and the rejected rows as their own table.
-
-    Returns the two output paths. Reading the raw delivery with every column as text is done by the declared
-    all-string schema of the raw layer.
-    """
-    t = Layers(spark, data_dir)
-    clean_path, reject_path = f"{out_dir}/clean_weather", f"{out_dir}/weather_quarantine"
-    clean_weather(t.weather_grid_raw, t.grid_points).write.mode("overwrite").partitionBy("year").parquet(clean_path)
-    quarantine_weather(t.weather_grid_raw, t.grid_points).write.mode("overwrite").parquet(reject_path)
-    return {"clean_weather": clean_path, "weather_quarantine": reject_path}
-
-
-def read_clean_weather(spark: SparkSession, path: str) -> DataFrame:
-    """A clean table written by `run_clean_weather`, with its columns in the documented order."""
-    return spark.read.parquet(path).select(*[F.col(c) for c in CLEAN_COLUMNS]).withColumn("year", F.col("year").cast(T.IntegerType()))
-
-
 def stream_clean_weather_query(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean the raw delivery with the streaming job until caught up; returns the output table.
