@@ -59,10 +59,25 @@ def overlay_weights_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(M.overlay_weights_query(spark, data_dir), _folder(spark, out_dir, "overlay_weights"))
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a table was written completely at `path` (Spark's success marker is present)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def weighted_overlay_daily_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Area-weighted municipal daily values from the stored weights, partitioned by year."""
+    """Area-weighted municipal daily values, partitioned by year.
+
+    The weights depend only on the boundary layers: a run whose folder already holds completely written weights
+    reuses them, so later daily runs skip the polygon overlay.
+    """
     folder = _folder(spark, out_dir, "weighted_overlay")
-    weights = overlay_weights_job(spark, data_dir, folder)
+    weights_path = f"{folder}/overlay_weights"
+    if committed(spark, weights_path):
+        weights = spark.read.parquet(weights_path)
+    else:
+        weights = overlay_weights_job(spark, data_dir, folder)
     t = Layers(spark, data_dir)
     daily = A.weighted_overlay_daily(W.clean_weather(t.weather_grid_raw, t.grid_points), weights)
     return write_table(daily, f"{folder}/municipal_daily", by_year=True)
