@@ -47,7 +47,29 @@ def _check(df, rel):
 def test_wide_table_matches_sql(stored):
     data_dir, out, wide = stored
     assert wide.count() > 0
-    _check(wide, _sql(data_dir, out, "area_heatwaves"))
+    _check(wide, _sql(data_dir, out, "area_heatwaves").select(*wide.columns))
+
+
+STEPS = {
+    "rolling_mean_right": HW.rolling_mean_right_query,
+    "sacs_day": HW.sacs_day_query,
+    "heatwave_sacs": HW.heatwave_sacs_query,
+    "heat_index": HW.heat_index_query,
+    "mf_flags": HW.mf_flags_query,
+    "mf_episode_days": HW.mf_episode_days_query,
+    "heatwave_mf": HW.heatwave_mf_query,
+    "pctl_flags": HW.pctl_flags_query,
+    "pctl_min_duration": HW.pctl_min_duration_query,
+    "heatwave_percentile": HW.heatwave_percentile_query,
+}
+
+
+@pytest.mark.parametrize("step", sorted(STEPS))
+def test_each_definition_step_matches_sql(spark, stored, step):
+    """Each registered step rebuilds the area table from the raw tables; the SQL reads the stored copy."""
+    data_dir, out, _ = stored
+    got = STEPS[step](spark, data_dir)
+    _check(got, _sql(data_dir, out, "area_heatwaves").select(*got.columns))
 
 
 def test_yearly_counts_match_sql(stored):

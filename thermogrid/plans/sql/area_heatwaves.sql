@@ -1,4 +1,5 @@
--- Every heatwave definition and the heat index per area day, from a stored area daily table `area_daily`.
+-- Every heatwave definition and the heat index per area day, from a stored area daily table `area_daily`, with the
+-- intermediate columns of each definition (trailing means, thresholds, day flags, episode days).
 -- Series: rows with a code and a date, by (code, year) in date order; windows count rows, never cross a year.
 WITH series AS (
     SELECT pmsi23_code, date, CAST(year(date) AS INTEGER) AS year, substr(pmsi23_code, 1, 2) AS dpt,
@@ -20,8 +21,10 @@ percentiles AS (
     GROUP BY dpt
 ),
 day_flags AS (
-    SELECT s.*,
+    SELECT s.*, a.ibm_min, a.ibm_max,
            row_number() OVER w AS rn,
+           (lag(temp_min, 2) OVER w + lag(temp_min, 1) OVER w + temp_min) / 3 AS temp_min02,
+           (lag(temp_max, 2) OVER w + lag(temp_max, 1) OVER w + temp_max) / 3 AS temp_max02,
            CAST((lag(temp_min, 2) OVER w + lag(temp_min, 1) OVER w + temp_min) / 3 >= a.ibm_min
                 AND (lag(temp_max, 2) OVER w + lag(temp_max, 1) OVER w + temp_max) / 3 >= a.ibm_max AS INTEGER)
                AS sacs_day,
@@ -147,6 +150,8 @@ national_blocks AS (
     FROM ends
 )
 SELECT pmsi23_code, date, temp_max, temp_min, temp_mean, hum,
+       dpt, ibm_min, ibm_max, temp_min02, temp_max02, sacs_day, hw_sacs_raw,
+       spic, sdeb, sint, mf_day, hw_mf, hw_90p, hw_95p, hw_97_5p, hw_99_5p,
        CASE WHEN coalesce(hw_sacs_raw, 0) = 1 OR sacs_q - sacs_p - 1 BETWEEN 1 AND 2 THEN 1 ELSE 0 END AS hw_sacs,
        CASE WHEN coalesce(hw_mf, 0) = 1 OR (mf_q - mf_p - 1 BETWEEN 1 AND 2 AND mf_blockers = 0) THEN 1 ELSE 0 END
            AS hw_mff,
