@@ -87,3 +87,9 @@ def test_episode_list_matches_sql(stored):
     episodes = H.episodes_of(H.with_year(wide), "hw_mff", HW.KEYS).select(
         "pmsi23_code", "year", "start_date", "end_date", "n_days", "peak_temp_mean")
     _check(episodes, _sql(data_dir, out, "heatwave_episode_list"))
+
+
+def test_department_percentiles_match_sql(spark, stored):
+    data_dir, out, _ = stored
+    got = HW.dept_percentiles_query(spark, data_dir)
+    _check(got, _sql(data_dir, out, "area_heatwaves").select(*got.columns).distinct())

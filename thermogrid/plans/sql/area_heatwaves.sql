@@ -21,7 +21,7 @@ percentiles AS (
     GROUP BY dpt
 ),
 day_flags AS (
-    SELECT s.*, a.ibm_min, a.ibm_max,
+    SELECT s.*, a.ibm_min, a.ibm_max, p.p90, p.p95, p.p97_5, p.p99_5,
            row_number() OVER w AS rn,
            (lag(temp_min, 2) OVER w + lag(temp_min, 1) OVER w + temp_min) / 3 AS temp_min02,
            (lag(temp_max, 2) OVER w + lag(temp_max, 1) OVER w + temp_max) / 3 AS temp_max02,
@@ -150,7 +150,7 @@ national_blocks AS (
     FROM ends
 )
 SELECT pmsi23_code, date, temp_max, temp_min, temp_mean, hum,
-       dpt, ibm_min, ibm_max, temp_min02, temp_max02, sacs_day, hw_sacs_raw,
+       dpt, ibm_min, ibm_max, p90, p95, p97_5, p99_5, temp_min02, temp_max02, sacs_day, hw_sacs_raw,
        spic, sdeb, sint, mf_day, hw_mf, hw_90p, hw_95p, hw_97_5p, hw_99_5p,
        CASE WHEN coalesce(hw_sacs_raw, 0) = 1 OR sacs_q - sacs_p - 1 BETWEEN 1 AND 2 THEN 1 ELSE 0 END AS hw_sacs,
        CASE WHEN coalesce(hw_mf, 0) = 1 OR (mf_q - mf_p - 1 BETWEEN 1 AND 2 AND mf_blockers = 0) THEN 1 ELSE 0 END
