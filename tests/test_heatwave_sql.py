@@ -93,3 +93,17 @@ def test_department_percentiles_match_sql(spark, stored):
     data_dir, out, _ = stored
     got = HW.dept_percentiles_query(spark, data_dir)
     _check(got, _sql(data_dir, out, "area_heatwaves").select(*got.columns).distinct())
+
+
+REPORTS = {
+    "heatwave_yearly_counts": HW.heatwave_days_by_year_query,
+    "heatwave_exposure_lags": HW.lag_dilate_query,
+    "heatwave_episode_list": HW.heatwave_episodes_query,
+}
+
+
+@pytest.mark.parametrize("statement_name", sorted(REPORTS))
+def test_registered_reports_match_sql(spark, stored, statement_name):
+    """The report queries rebuild everything from the raw tables; the SQL reads the stored wide table."""
+    data_dir, out, _ = stored
+    _check(REPORTS[statement_name](spark, data_dir), _sql(data_dir, out, statement_name))

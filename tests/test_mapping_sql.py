@@ -102,3 +102,14 @@ def test_area_roll_up_of_overlay_values(spark, stored, tmp_path):
     con.sql(f"CREATE VIEW centroid_daily AS SELECT insee_com, date, temp_mean AS t_q, temp_max AS tsup_h_q, "
             f"temp_min AS tinf_h_q, wind AS ff_q, hum AS hu_q FROM read_parquet('{tmp_path / 'overlay_daily'}/*.parquet')")
     _check(area, con.sql(statement("area_population_means")))
+
+
+def test_municipal_regions(spark, stored, tmp_path):
+    data_dir, out, t = stored
+    daily = A.weighted_overlay_daily(clean_weather(t.weather_grid_raw, t.grid_points),
+                                     spark.read.parquet(str(out / "overlay_weights")))
+    daily.write.parquet(str(tmp_path / "overlay_daily"))
+    stored_daily = spark.read.parquet(str(tmp_path / "overlay_daily"))
+    con = duck(data_dir)
+    con.sql(f"CREATE VIEW overlay_daily AS SELECT * FROM read_parquet('{tmp_path / 'overlay_daily'}/*.parquet')")
+    _check(A.attach_region(stored_daily, t.grid_cells), con.sql(statement("municipal_regions")))
