@@ -24,6 +24,9 @@ END_ID = 0
 REMEMBERED = 500_000
 # Pieces of one length numbered by one task.
 ROWS_PER_NUMBERING = 200_000
+# The symbols that stand for bytes in a byte-level vocabulary: printable bytes are themselves, the others follow from 256.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 _PLAIN_LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß")
 
 
@@ -42,8 +45,9 @@ class _Ids(dict):
         elif lower != word and _PLAIN_LETTERS.issuperset(lower):
             ids = self[lower]
         else:
-            if word.isascii() and word.isalpha():  # needs no normalizing or splitting, only the merges
-                found = [t.id for t in self.tokenizer.model.tokenize(word)]
+            if word and _PLAIN_LETTERS.issuperset(word):  # needs no normalizing or splitting, only the merges
+                symbols = word.encode().decode("latin-1").translate(_SYMBOLS)
+                found = [t.id for t in self.tokenizer.model.tokenize(symbols)]
             else:
                 found = self.tokenizer.encode(word, add_special_tokens=False).ids
             ids = np.array(found, dtype="<u4").tobytes()
