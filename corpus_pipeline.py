@@ -4,8 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermogrid.llm import packing
-from thermogrid.llm.storage import read_documents, stored
+from thermogrid.llm import packing, personal_data, quality_rules, shingle_join, toxicity
+from thermogrid.llm.storage import read_documents, read_labels, stored
+
+TOXIC = 0.5
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that are more likely clean than toxic."""
+    return toxicity.fit(docs, read_labels(spark, sf_dir)).keep_below(docs, TOXIC)
+
+
+def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that pass the quality rules."""
+    return quality_rules.keep_good(docs, read_labels(spark, sf_dir))
+
+
+def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document, the one with the smallest id, of each group of exact and near copies."""
+    return shingle_join.keep_first_of_groups(docs)
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with personal data masked in their texts."""
+    return personal_data.mask_personal_data(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -14,6 +36,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
+    ("quality rules", drop_poor),
+    ("n-gram Jaccard join", drop_copies),
+    ("personal data", mask_personal_data),
     ("best-fit packing", pack_sequences),
 ]
 

@@ -75,11 +75,12 @@ class Lattice:
         text, scores, longest, exp, log1p = WORD_START + word, self.scores, self.longest, math.exp, math.log1p
         forward = [0.0]
         for end in range(1, len(text) + 1):
-            # A single character can always be spelled by its bytes.
-            total = forward[end - 1] + (scores[WORD_START] if end == 1 else sum(map(self.bytes.__getitem__, text[end - 1].encode())))
+            # A character that is no piece is spelled by its bytes.
+            last = text[end - 1]
+            total = -math.inf if last in scores else forward[end - 1] + sum(map(self.bytes.__getitem__, last.encode()))
             for start in range(max(0, end - longest), end):
                 score = scores.get(text[start:end])
-                if score is not None and (end > 1):
+                if score is not None:
                     path = forward[start] + score
                     total = path + log1p(exp(total - path)) if path > total else total + log1p(exp(path - total))
             forward.append(total)

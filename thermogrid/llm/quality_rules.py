@@ -87,7 +87,8 @@ def statistics(text: str) -> Column:
         for texts in batches:
             yield pd.DataFrame([text_statistics(t) for t in texts], columns=STATISTICS, dtype="int64")
 
-    return measured(text)
+    # A filter on the result would otherwise measure each text a second time.
+    return measured.asNondeterministic()(text)
 
 
 def binomial_below(k: int, n: int, p: float) -> float:

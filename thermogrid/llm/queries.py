@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermogrid.llm import lattice_scores, licence_notices, metric_tree, packing, piece_encoding, quality_rules, shingle_join, token_counts, toxicity
+from thermogrid.llm import lattice_scores, licence_notices, metric_tree, packing, personal_data, piece_encoding, quality_rules, shingle_join, token_counts, toxicity
 from thermogrid.llm.storage import read_documents, read_labels
 
 EXACT_NOTICES = ["under the mit license", "apache license version 2", "cc by nc"]
@@ -34,6 +34,11 @@ def licence_notices_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return licence_notices.notice_report(read_documents(spark, sf_dir), EXACT_NOTICES)
 
 
+def personal_data_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.personal_data_report(read_documents(spark, sf_dir))
+
+
 def toxicity_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document; one fold in five is held out from learning, to measure accuracy on."""
     docs = read_documents(spark, sf_dir)

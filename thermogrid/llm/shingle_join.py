@@ -187,3 +187,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, size: int = S
     joined = nodes.join(components(links), "node", "left")
     return index.select("doc_id", "n_shingles", "digest").join(joined, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
+
+
+def keep_first_of_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
+    """`docs` with the smallest doc_id of each group only, all columns unchanged; of rows with one doc_id, one stays.
+
+    Documents without words are in no group and all stay.
+    """
+    groups = stored(near_duplicate_groups(docs, percent, size), "near-duplicates")
+    kept = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.groupBy("doc_id").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])

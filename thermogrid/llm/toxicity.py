@@ -24,8 +24,8 @@ SAMPLE = 12_000
 LEXICON_SIZE = 400
 # The lexicon holds the first letters of words, which stand for all their forms.
 STEM = 4
-# A lexicon word occurs in so many more of the toxic texts than of the others.
-LEXICON_RATIO = 8.0
+# A lexicon word is so many times as common in toxic texts as in the others; so many occurrences count in one text.
+LEXICON_RATIO, COUNTED_PER_TEXT = 6.0, 4
 TREES, DEPTH, SEED = 10, 3, 7
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -35,7 +35,7 @@ NEAR = 5
 # Characters that stand in for letters, and those put between letters.
 STAND_IN = str.maketrans("013457@$!|", "oieastasil", "*._-")
 DISGUISED = re.compile(r"[^\W\d_][0-9@$!|*._-]+[^\W\d_]")
-FEATURES = ["lexicon_density", "lexicon_words", "near_second_person", "capitals", "exclamation", "obfuscation"]
+FEATURES = ["lexicon_density", "lexicon_hits", "lexicon_words", "near_second_person", "capitals", "exclamation", "obfuscation"]
 
 
 def features(text: str | None, lexicon: frozenset[str]) -> tuple[float, ...]:
@@ -55,7 +55,7 @@ def features(text: str | None, lexicon: frozenset[str]) -> tuple[float, ...]:
                 plain = token.strip(".,;:!?\"'").translate(STAND_IN)
                 disguised += plain[:STEM] in lexicon and token[:STEM] not in lexicon
     capitals = sum(map(text.count, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-    return (len(hits) * per_word, float(len(found)), near / max(1, len(hits)), capitals * per_char,
+    return (len(hits) * per_word, float(len(hits)), float(len(found)), near / max(1, len(hits)), capitals * per_char,
             (text.count("!") + text.count("?")) * per_char, disguised * per_word)
 
 
@@ -73,11 +73,12 @@ def learn_lexicon(texts: DataFrame) -> frozenset[str]:
     totals = {r["toxic"]: r["n"] for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     stems = F.transform(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.substring(w, 1, STEM))
-    words = texts.select("toxic", F.explode(F.array_distinct(stems)).alias("word"))
-    share = lambda label, total: (F.count_if(F.col("toxic") == label) + 0.5) / (total + 1)
-    counted = words.where("word != ''").groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("n"), (share(1, toxic) / share(0, clean)).alias("ratio"))
-    typical = counted.where((F.col("n") >= max(3, toxic // 100)) & (F.col("ratio") >= LEXICON_RATIO))
-    return frozenset(r["word"] for r in typical.orderBy(F.desc("n"), "word").limit(LEXICON_SIZE).collect())
+    words = texts.select("doc_id", "toxic", F.explode(stems).alias("word")).where("word != ''")
+    counted = words.groupBy("doc_id", "toxic", "word").agg(F.least(F.count("*"), F.lit(COUNTED_PER_TEXT)).alias("times"))
+    share = lambda label, total: (F.coalesce(F.sum(F.when(F.col("toxic") == label, F.col("times"))), F.lit(0)) + 0.5) / (total + 1)
+    rated = counted.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("n"), share(1, toxic).alias("in_toxic"), share(0, clean).alias("in_clean"))
+    typical = rated.where((F.col("n") >= max(3, toxic // 100)) & (F.col("in_toxic") >= LEXICON_RATIO * F.col("in_clean")))
+    return frozenset(r["word"] for r in typical.orderBy(F.desc(F.col("in_toxic") - F.col("in_clean")), "word").limit(LEXICON_SIZE).collect())
 
 
 class ToxicityModel:
@@ -96,6 +97,10 @@ class ToxicityModel:
         scored = self.calibration.transform(raw)
         return scored.select("_doc.*", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "_calibrated")).alias(column))
 
+    def keep_below(self, docs: DataFrame, limit: float) -> DataFrame:
+        """The rows of `docs` that score less than `limit`, with their own columns."""
+        return self.scored(docs, "_toxicity").where(F.col("_toxicity") < limit).select(*docs.columns)
+
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Fit on about `sample` of the rows of `labels` (doc_id, toxic); equal texts count once, null labels not at all."""
