@@ -29,6 +29,8 @@ SHINGLE = 3
 PERCENT = 90
 # A segment of fewer shingles than this is too common to index if there is another way.
 TELLING = 6
+# Bits of the filter that keeps texts without a candidate from being moved, whatever their number: 2 MB for every task.
+FILTER_BITS = 1 << 24
 # Sets compared with each other in one task.
 BLOCK = 256
 
@@ -158,6 +160,14 @@ def _linked_groups(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "root": nodes[root]})[root != np.arange(len(rows))]
 
 
+def _possible(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of `texts` whose node may be in `members`: all that are, and few others while members are fewer than the bits."""
+    place = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(node), {FILTER_BITS}) % 64 as int))")
+    words = members.groupBy(F.floor(place / 64).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return texts.withColumn("_word", F.floor(place / 64)).join(F.broadcast(words), "_word").where(F.col("_bits").bitwiseAND(bit) != 0).select(*texts.columns)
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
     """doc_id, n_shingles, component_id: the smallest doc_id that a document reaches over links, itself included.
 
@@ -178,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, size: int = S
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(t, size).tobytes() for t in texts], dtype=object)
 
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
+    texts = _possible(docs.select(F.col("doc_id").alias("node"), "text"), members).join(members, "node")
     placed = texts.select("node", "component", "block", "blocks", hashed("text").alias("shingles")).where(F.length("shingles") > 0)
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     groups = paired.groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
