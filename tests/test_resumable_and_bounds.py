@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def test_stopped_build_resumes_to_the_full_table(spark, odd_dir, scratch):
     junk = spark.createDataFrame([("ZZ999", dt.date(unfinished, 6, 1), 1.0, 1.0, 1.0, 1.0, 1.0, unfinished)],
                                  "pmsi23_code string, date date, temp_mean double, temp_max double, "
                                  "temp_min double, wind double, hum double, year int")
-    junk.write.mode("append").partitionBy("year").parquet(out)
+    junk.write.mode("append").partitionBy("year").parquet(str(next(Path(out).glob("inputs-*"))))
     assert read_area_daily_build(spark, out).where(F.col("pmsi23_code") == "ZZ999").count() == 0
     rest = build_area_daily_by_year(spark, odd_dir, out)
     assert not set(rest) & set(first)

@@ -17,7 +17,7 @@ from thermogrid.plans import heatwaves as HW
 from thermogrid.plans import layers as L
 from thermogrid.plans import mapping as M
 from thermogrid.plans import weather as W
-from thermogrid.session import new_run_folder
+from thermogrid.session import input_version, new_run_folder
 from thermogrid.sources.tables import Layers
 
 
@@ -36,7 +36,7 @@ def write_table(df: DataFrame, path: str, by_year: bool = False) -> DataFrame:
     if by_year:
         writer = writer.partitionBy("year")
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read.schema(out.schema).parquet(path)  # an empty table by year has no file to tell its schema
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -66,19 +66,26 @@ def committed(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
+def _note(spark: SparkSession, path: str, text: str) -> None:
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
 def weighted_overlay_daily_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Area-weighted municipal daily values, partitioned by year.
 
-    The weights depend only on the boundary layers: a run whose folder already holds completely written weights
-    reuses them, so later daily runs skip the polygon overlay.
+    The weights depend only on the boundary layers: a run whose folder already holds completely written weights of the
+    same layers reuses them, so later daily runs skip the polygon overlay. Changed layers give new weights.
     """
     folder = _folder(spark, out_dir, "weighted_overlay")
     weights_path = f"{folder}/overlay_weights"
-    if committed(spark, weights_path):
+    t = Layers(spark, data_dir)
+    version, record = input_version(spark, t.grid_cells, t.municipalities), f"{weights_path}_inputs"
+    if committed(spark, weights_path) and committed(spark, record) and spark.read.text(record).first()[0] == version:
         weights = spark.read.parquet(weights_path)
     else:
+        _note(spark, record, "unfinished")  # so a stop during the write leaves nothing that looks complete
         weights = overlay_weights_job(spark, data_dir, folder)
-    t = Layers(spark, data_dir)
+        _note(spark, record, version)
     daily = A.weighted_overlay_daily(W.clean_weather(t.weather_grid_raw, t.grid_points), weights)
     return write_table(daily, f"{folder}/municipal_daily", by_year=True)
 

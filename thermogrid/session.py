@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,11 +30,16 @@ def build_session(app_name: str = "thermogrid", master: str | None = None, conf:
     return builder.getOrCreate()
 
 
+def on_one_machine(master: str) -> bool:
+    """True for masters that run driver and executors in one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by `spark.checkpoint.dir` (or set with setCheckpointDir).
 
     Jobs that cut lineage or stage tables write below it, so every executor and a restarted driver see the same
-    files. It is never a machine-local temporary folder: the cluster configuration decides where it is.
+    files. On a cluster it must be configured; only a session on this one machine gets a temporary folder instead.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
@@ -40,7 +47,10 @@ def shared_folder(spark: SparkSession) -> str:
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for the cluster")
+        if not on_one_machine(spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for the cluster")
+        folder = tempfile.mkdtemp(prefix="thermogrid-")
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -52,11 +62,21 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 def materialize(df):
     """Cut the lineage of a small, reused intermediate result.
 
-    With a checkpoint folder configured (the cluster's shared `spark.checkpoint.dir`), the rows are written
-    there and read back, so a lost executor never forces the upstream plan to run again. Without one, the
-    rows are kept in executor storage instead.
+    The rows are written to the cluster's shared folder and read back, so a lost executor never forces the upstream
+    plan to run again.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def input_version(spark: SparkSession, *tables) -> str:
+    """Identifies the stored state of input tables by the names, sizes and change times of their files.
+
+    Work derived from inputs is kept with this value and reused only while it is the same.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None):
-        shared_folder(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df.persist()
+    jvm, conf, seen = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), []
+    for name in sorted({f for t in tables for f in t.inputFiles()}):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        seen.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(seen).encode()).hexdigest()
