@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from thermogrid.session import new_run_folder
 
 
+# Rows that a Python worker holds at once. Texts can be long, and several workers share an executor's memory.
+ROWS_AT_ONCE = "1000"
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
+
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents; from now on the session passes rows to Python workers in batches fit for texts."""
+    _bound_batches(spark)
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
@@ -20,6 +30,7 @@ def read_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` below the shared folder and read it back, so that neither a lost executor nor a second use runs
     the plan behind it again."""
+    _bound_batches(df.sparkSession)
     path = new_run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
