@@ -109,7 +109,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityMod
     chosen = labels.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < int(rate * 1_000_000))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
     part = F.pmod(F.xxhash64("text"), F.lit(10))
-    texts = stored(texts.withColumn("part", part), "labelled-texts").dropDuplicates(["text"])
+    texts = stored(texts.withColumn("part", part).dropDuplicates(["text"]), "labelled-texts")
     lexicon = learn_lexicon(texts.where("part < 5"))
     rows = texts.where("part >= 5").select("part", F.col("toxic").cast("double").alias("label"), array_to_vector(feature_column(lexicon)).alias("_features"))
     rows = stored(rows.coalesce(4), "toxicity-features")
