@@ -176,7 +176,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, size: int = S
     """
     index = stored(indexed(docs, percent, size), "shingle-index")
     nodes = index.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    distinct = index.join(nodes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
+    # Two numbers a node, evenly spread: hashed, so that the signatures need no sorting.
+    distinct = index.join(nodes.select(F.col("node").alias("doc_id"), "digest").hint("shuffle_hash"), ["doc_id", "digest"], "left_semi")
     entries = distinct.select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("node"))
     first = F.first("node").over(Window.partitionBy("signature").orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
     clusters = components(entries.select("node", first.alias("first")).where("node != first"))
