@@ -45,6 +45,13 @@ def test_groups_equal_all_pairs(spark, monkeypatch, block):
     assert shingle_join.near_duplicate_groups(docs.where("false")).count() == 0
 
 
+def test_different_texts_stay_under_a_shared_or_missing_id(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [(None, a), (None, b), (None, b), (None, ""), (None, None), (1, c), (5, c), (5, d), (5, d), (7, a), (8, ""), (8, "")]
+    kept = shingle_join.keep_first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(7, a), (None, b), (None, ""), (None, None), (1, c), (5, d), (8, "")]))
+
+
 def test_components_of_paths_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(200, 200), (7, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "x long, y long")).collect()}

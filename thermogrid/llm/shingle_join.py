@@ -200,12 +200,26 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, size: int = S
         "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """`docs` with `_row`, a number that no other row has: doc_id if it is one, else a number stored with the texts."""
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+
+
 def keep_first_of_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
-    """`docs` with the smallest doc_id of each group only, all columns unchanged; of rows with one doc_id, one stays.
+    """`docs` with one row of each group only, the one with the smallest doc_id, all columns unchanged.
 
-    Documents without words are in no group and all stay.
+    Rows are compared by their texts alone, so different texts stay when they have one doc_id or none. Documents without words are
+    in no group and all stay, except for repeats of a doc_id.
     """
-    groups = stored(near_duplicate_groups(docs, percent, size), "near-duplicates")
-    kept = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    rows = _with_row_keys(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), percent, size)
+    groups = groups.select(F.col("doc_id").alias("_row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group"))
+    members = stored(groups.join(rows.select("_row", "doc_id"), "_row"), "near-duplicates")
+    wordless = F.col("group").isNull()
+    alone = F.when(wordless, F.col("doc_id")), F.when(wordless & F.col("doc_id").isNull(), F.col("_row"))
+    first = members.groupBy("group", alone[0].alias("id"), alone[1].alias("row")).agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+    copies = members.select("_row").join(first.select("first._row"), "_row", "left_anti")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
