@@ -21,8 +21,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of exact and near copies."""
-    return shingle_join.keep_first_of_groups(docs)
+    """One document, the one with the smallest id, of each group of exact and near copies: four fifths of their five-word shingles are shared."""
+    return shingle_join.keep_first_of_groups(docs, percent=80, size=5)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from thermogrid.llm import lattice_scores, metric_tree, piece_encoding, shingle_join
 from thermogrid.llm.components import components
 from thermogrid.llm.storage import tokenizer_bytes
@@ -52,6 +53,17 @@ def test_different_texts_stay_under_a_shared_or_missing_id(spark):
     assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(7, a), (None, b), (None, ""), (None, None), (1, c), (5, d), (8, "")]))
 
 
+def test_corpus_drops_copies_with_a_few_words_replaced(spark):
+    words = [f"w{i}" for i in range(100)]
+    near, far = list(words), list(words)
+    for i in (30, 60):
+        near[i] = "new"  # shares 86 of 106 five-word shingles, but only 92 of 104 three-word ones
+    for i in (20, 50, 80):
+        far[i] = "other"  # shares 81 of 111 with the first
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate((words, near, far))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, "").collect()) == [0, 2]
+
+
 def test_components_of_paths_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(200, 200), (7, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "x long, y long")).collect()}
