@@ -115,3 +115,11 @@ def test_contexts_reveal_further_identifiers(spark):
     texts = [*known, "please phone 0555-123-9876 today", "the year 20245 was good", "the 1234567 the"]
     rows = {r.doc_id: r.spans for r in personal_data.personal_data_report(frame(spark, texts)).collect()}
     assert rows[8] == "phone:13:26" and rows[9] == rows[10] == ""
+
+
+def test_rare_contexts_count_beside_thousands_of_common_ones(spark):
+    # Words, addresses and the number are made up for the test.
+    common = ["".join(chr(97 + int(d)) for d in f"{i:04}") for i in range(5001)]
+    texts = [f"{word} {word}.{i}@x.org" for word in common for i in range(4)] + [f"member m{i}@y.org" for i in range(3)] + ["member 0555-123-9876"]
+    rows = personal_data.personal_data_report(frame(spark, texts)).where(f"doc_id = {len(texts) - 1}").collect()
+    assert [r.spans for r in rows] == ["email:7:20"]

@@ -4,17 +4,16 @@ E-mail addresses, IP addresses, card and phone numbers have a format. Other iden
 are known by their context. Those contexts are learned from the corpus: the words beside formatted finds are candidate patterns, patterns and
 identifiers score each other in rounds, and patterns that nearly always stand beside personal data mark further identifiers.
 
-All steps are DataFrame functions; each text is handled whole and stays where it is.
+All steps are DataFrame functions, and each text is handled whole. Patterns are a table like any other, so their number may grow with the corpus.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermogrid.llm.storage import stored
+from thermogrid.operators.joins import broadcast_if_small
 
 KINDS = ["email", "ip", "card", "phone"]
 # A find starts where the character before could not be part of it, or where the last find ended: each run of characters is tried once.
@@ -32,20 +31,9 @@ CONTEXT = 60
 
 # A pattern needs so many different identifiers, and so many of its occurrences must stand beside personal data.
 SUPPORT, CONFIDENCE, ROUNDS = 3, 0.5, 4
-# The best supported words that are weighed as patterns.
-PATTERNS = 5_000
 _MENTION = "struct<kind:int,start:int,end:int,value:string>"
 
 
-@dataclass(frozen=True)
-class Pattern:
-    """Personal data of a kind stands directly after (`before`) or before (`after`) this word."""
-
-    side: str
-    word: str
-    kind: int
-
-
 def _luhn(value: Column) -> Column:
     digits = F.reverse(F.regexp_replace(value, "[^0-9]", ""))
     doubled = lambda i: F.substring(digits, i, F.lit(1)).cast("int") * F.when(i % 2 == 0, 2).otherwise(1)
@@ -97,33 +85,36 @@ def _with_context(text: Column, mentions: Column) -> Column:
 
 
 def mentions(docs: DataFrame) -> DataFrame:
-    """`docs` with `_base` (formatted mentions) and `_other` (further identifiers, kind -1), both with the words around them."""
+    """`docs` with `_base` (formatted mentions) and `_other` (further identifiers, kind -1), both with the words around them, and `_key`, equal
+    for equal texts."""
     text = F.coalesce("text", F.lit(""))
     # Most texts have no digit and no address at all.
     found = docs.withColumn("_base", F.when(text.rlike("[0-9@]"), formatted(text)).otherwise(F.array().cast(f"array<{_MENTION}>")))
     free = lambda m: ~F.exists("_base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
     found = found.withColumn("_other", F.when(text.rlike("[0-9]"), F.filter(_finds(text, -1, IDENTIFIER), free)).otherwise(F.array().cast(f"array<{_MENTION}>")))
-    return found.withColumn("_base", _with_context(text, F.col("_base"))).withColumn("_other", _with_context(text, F.col("_other")))
+    found = found.withColumn("_base", _with_context(text, F.col("_base"))).withColumn("_other", _with_context(text, F.col("_other")))
+    return found.withColumn("_key", F.sha2(text, 256))
 
 
-def learn_patterns(docs: DataFrame, found: DataFrame) -> list[Pattern]:
-    """Words beside which personal data stands, from the mentions `found` in `docs`.
+def learn_patterns(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """side, word, pattern_kind: personal data of this kind stands directly after (`before`) or before (`after`) the word.
 
+    Learned from the mentions `found` in `docs`; every word with enough support is weighed.
     A pattern's score is the share of the word's occurrences in the corpus that stand beside identifiers, each weighted by its own score; an
-    identifier's score is the chance that one of its patterns is right, and 1 for formatted ones. At most PATTERNS words are collected.
+    identifier's score is the chance that one of its patterns is right, and 1 for formatted ones.
     """
     seen = found.select(F.explode(F.concat("_base", "_other")).alias("m")).select("m.*")
     sides = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("word")) for side in ("before", "after")]))
     edges = seen.select("kind", "value", sides.alias("p")).select("kind", "value", "p.*").where("word != ''")
     edges = stored(edges.groupBy("side", "word", "kind", "value").agg(F.count("*").alias("n")), "identifier-contexts")
     support = edges.where("kind >= 0").groupBy("side", "word", "kind").agg(F.count("*").alias("support")).where(F.col("support") >= SUPPORT)
-    chosen = stored(support.orderBy(F.desc("support"), "side", "word", "kind").limit(PATTERNS), "context-candidates")
+    chosen = stored(support.select("side", "word", F.col("kind").alias("pattern_kind")), "context-candidates")
     if chosen.isEmpty():
-        return []
+        return chosen
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("word"))
-    totals = words.join(F.broadcast(chosen.select("word").distinct()), "word", "left_semi").groupBy("word").agg(F.count("*").alias("total"))
-    patterns = stored(chosen.join(totals, "word").select("side", "word", F.col("kind").alias("pattern_kind"), "total"), "contexts")
-    graph = stored(edges.join(F.broadcast(patterns), ["side", "word"]).where("kind = pattern_kind or kind < 0"), "context-graph")
+    totals = words.groupBy("word").agg(F.count("*").alias("total"))
+    patterns = stored(chosen.join(totals, "word").select("side", "word", "pattern_kind", "total"), "contexts")
+    graph = stored(edges.join(broadcast_if_small(patterns), ["side", "word"]).where("kind = pattern_kind or kind < 0"), "context-graph")
     scores = None
     for _ in range(ROUNDS):
         trust = F.when(F.col("kind") >= 0, 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))
@@ -131,25 +122,24 @@ def learn_patterns(docs: DataFrame, found: DataFrame) -> list[Pattern]:
         patterns = rated.groupBy("side", "word", "pattern_kind").agg((F.sum(F.col("n") * trust) / F.first("total")).alias("score"))
         patterns = stored(patterns.select("side", "word", "pattern_kind", F.least(F.lit(1.0), "score").alias("score")), "context-scores")
         doubt = F.exp(F.sum(F.log(F.greatest(F.lit(1e-9), 1 - F.col("score")))))
-        scores = graph.where("kind < 0").join(F.broadcast(patterns), ["side", "word", "pattern_kind"]).groupBy("value", "pattern_kind").agg((1 - doubt).alias("trust"))
-    return [Pattern(r["side"], r["word"], r["pattern_kind"]) for r in patterns.where(F.col("score") >= CONFIDENCE).collect()]
+        scores = graph.where("kind < 0").join(broadcast_if_small(patterns), ["side", "word", "pattern_kind"]).groupBy("value", "pattern_kind").agg((1 - doubt).alias("trust"))
+    return patterns.where(F.col("score") >= CONFIDENCE).groupBy("side", "word").agg(F.min("pattern_kind").alias("pattern_kind"))
 
 
-def _discovered(patterns: list[Pattern]) -> Column:
-    """The further identifiers that stand beside a pattern, with its kind."""
-    if not patterns:
-        return F.array().cast("array<struct<kind:int,start:int,end:int>>")
-    by_word = {f"{p.side} {p.word}": p.kind for p in sorted(patterns, key=lambda p: -p.kind)}
-    table = F.create_map(*[F.lit(x) for pair in by_word.items() for x in pair])
-    kind = lambda m: F.coalesce(*[F.try_element_at(table, F.concat(F.lit(f"{side} "), m[side])) for side in ("before", "after")])
-    marked = F.transform("_other", lambda m: F.struct(kind(m).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
-    return F.filter(marked, lambda m: m["kind"].isNotNull())
+def discovered(found: DataFrame, patterns: DataFrame) -> DataFrame:
+    """`_key` and `_more`: the further identifiers of each text that stand beside a pattern, with its kind. The word before them decides first."""
+    sides = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"m.{side}").alias("word")) for side in ("before", "after")]))
+    beside = found.select("_key", F.explode("_other").alias("m")).select("_key", "m.start", "m.end", sides.alias("p")).select("_key", "start", "end", "p.*")
+    kind = F.coalesce(F.min(F.when(F.col("side") == "before", F.col("pattern_kind"))), F.min("pattern_kind"))
+    marked = beside.join(broadcast_if_small(patterns), ["side", "word"]).groupBy("_key", "start", "end").agg(kind.alias("kind"))
+    return stored(marked.groupBy("_key").agg(F.collect_list(F.struct("kind", "start", "end")).alias("_more")), "discovered-identifiers")
 
 
-def with_spans(found: DataFrame, patterns: list[Pattern]) -> DataFrame:
-    """`found` (from `mentions`) with `_spans`: all personal data as kind, start and end, by kind, then place."""
+def with_spans(found: DataFrame, more: DataFrame) -> DataFrame:
+    """`found` (from `mentions`) with `_spans`: all personal data as kind, start and end, by kind, then place. `more` is from `discovered`."""
     base = F.transform("_base", lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
-    return found.withColumn("_spans", F.array_sort(F.concat(base, _discovered(patterns))))
+    joined = found.join(broadcast_if_small(more), "_key", "left")
+    return joined.withColumn("_spans", F.array_sort(F.concat(base, F.coalesce("_more", F.array().cast("array<struct<kind:int,start:int,end:int>>")))))
 
 
 def _written(spans: Column) -> Column:
@@ -161,7 +151,7 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
     """Per document: how many mentions of each format, a SHA-256 of their spans, and all spans as kind:start:end. A null text has none."""
     docs = docs.select("doc_id", "text")
     found = stored(mentions(docs).drop("text"), "identifiers")
-    spans = with_spans(found, learn_patterns(docs, found))
+    spans = with_spans(found, discovered(found, learn_patterns(docs, found)))
     kinds = F.transform("_base", lambda m: m["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     return spans.select("doc_id", *counts, F.sha2(_written(F.col("_base")), 256).alias("base_sha256"), _written(F.col("_spans")).alias("spans"))
@@ -170,7 +160,8 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """`docs` with each span of personal data in `text` replaced by its kind, as in "[email]"; all other columns stay as they are."""
     texts = docs.select("doc_id", "text")
-    patterns = learn_patterns(texts, stored(mentions(texts).drop("text"), "identifiers"))
+    found = stored(mentions(texts).drop("text"), "identifiers")
+    more = discovered(found, learn_patterns(texts, found))
     held = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("_doc"), "text")
     names = F.array(*map(F.lit, KINDS))
     by_place = F.array_sort(F.transform("_spans", lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["kind"].alias("kind"))))
@@ -182,5 +173,5 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     text = F.aggregate(by_place, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), masked,
                        lambda done: F.concat(done["out"], F.substring("text", done["at"] + 1, F.length("text"))))
-    spans = with_spans(mentions(held), patterns).withColumn("_masked", F.when(F.size("_spans") > 0, text).otherwise(F.col("text")))
+    spans = with_spans(mentions(held), more).withColumn("_masked", F.when(F.size("_spans") > 0, text).otherwise(F.col("text")))
     return spans.select("_doc.*", F.col("_masked").alias("text")).select(*docs.columns)
