@@ -123,3 +123,12 @@ def test_rare_contexts_count_beside_thousands_of_common_ones(spark):
     texts = [f"{word} {word}.{i}@x.org" for word in common for i in range(4)] + [f"member m{i}@y.org" for i in range(3)] + ["member 0555-123-9876"]
     rows = personal_data.personal_data_report(frame(spark, texts)).where(f"doc_id = {len(texts) - 1}").collect()
     assert [r.spans for r in rows] == ["email:7:20"]
+
+
+def test_contexts_with_hyphens_and_without_a_blank(spark):
+    # Numbers are made up for the test.
+    ends = "red blue green pink grey".split()
+    texts = [f"Telefon-Nr.: +49 555 01{i} 234 {end}" for i, end in enumerate(ends)] + [f"call/fax:+49 555 02{i} 234 {end}" for i, end in enumerate(ends)]
+    texts += ["Telefon-Nr.: 0555-123-9876", "call/fax: 0555-123-9876"] + ["an e-mail", "the email", "e-mail 20245"] * 3 + [f"e-mail a{i}@x.org" for i in range(4)]
+    rows = {r.doc_id: r.spans for r in personal_data.personal_data_report(frame(spark, texts)).collect()}
+    assert (rows[10], rows[11], rows[14]) == ("phone:13:26", "phone:10:23", "")

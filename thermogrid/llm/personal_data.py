@@ -75,10 +75,14 @@ def _bare(word: Column) -> Column:
 
 
 def _with_context(text: Column, mentions: Column) -> Column:
+    """`mentions` with the words before and after them, and whether each is only part of what stands between blanks, as in "tel:+1 555 0100"."""
     def placed(m: Column) -> Column:
         before = F.substring(text, F.greatest(F.lit(1), m["start"] - CONTEXT + 1), F.least(F.lit(CONTEXT), m["start"]))
         after = F.substring(text, m["end"] + 1, F.lit(CONTEXT))
+        part_before = before.rlike(r"\S$") | ((m["start"] > CONTEXT) & before.rlike(r"^\S+\s*$"))
+        part_after = after.rlike(r"^\S(?:\S|\s*$)") | ((F.length(text) > m["end"] + CONTEXT) & after.rlike(r"^\S?\s*\S+$"))
         return F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
+                        part_before.alias("part_before"), part_after.alias("part_after"),
                         _bare(F.regexp_extract(before, r"(\S++)\s*+$", 1)).alias("before"), _bare(F.regexp_extract(after, r"^\S?\s*+(\S++)", 1)).alias("after"))
 
     return F.transform(mentions, placed)
@@ -104,15 +108,16 @@ def learn_patterns(docs: DataFrame, found: DataFrame) -> DataFrame:
     identifier's score is the chance that one of its patterns is right, and 1 for formatted ones.
     """
     seen = found.select(F.explode(F.concat("_base", "_other")).alias("m")).select("m.*")
-    sides = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("word")) for side in ("before", "after")]))
+    sides = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("word"), F.col(f"part_{side}").alias("part")) for side in ("before", "after")]))
     edges = seen.select("kind", "value", sides.alias("p")).select("kind", "value", "p.*").where("word != ''")
-    edges = stored(edges.groupBy("side", "word", "kind", "value").agg(F.count("*").alias("n")), "identifier-contexts")
+    edges = stored(edges.groupBy("side", "word", "kind", "value").agg(F.count("*").alias("n"), F.count_if("part").alias("parts")), "identifier-contexts")
     support = edges.where("kind >= 0").groupBy("side", "word", "kind").agg(F.count("*").alias("support")).where(F.col("support") >= SUPPORT)
     chosen = stored(support.select("side", "word", F.col("kind").alias("pattern_kind")), "context-candidates")
     if chosen.isEmpty():
         return chosen
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("word"))
-    totals = words.groupBy("word").agg(F.count("*").alias("total"))
+    # Words are cut as in the contexts: at blanks, and where a mention begins or ends.
+    words = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).groupBy(_bare(F.col("word")).alias("word")).agg(F.count("*").alias("n"))
+    totals = words.union(edges.where("parts > 0").select("word", "parts")).groupBy("word").agg(F.sum("n").alias("total"))
     patterns = stored(chosen.join(totals, "word").select("side", "word", "pattern_kind", "total"), "contexts")
     graph = stored(edges.join(broadcast_if_small(patterns), ["side", "word"]).where("kind = pattern_kind or kind < 0"), "context-graph")
     scores = None
