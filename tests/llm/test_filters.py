@@ -79,6 +79,18 @@ def test_licence_notices(spark):
     assert (found.found, found.first_word, found.edits) == ("under the mlt lisense", 0, 2)
 
 
+def test_other_licences_are_not_misspelt_ones():
+    notices = [licence_notices.Notice(*x) for x in licence_notices.NOTICES.items()]
+    labels = lambda text: {m[0] for m in licence_notices.notices_in(text, notices)[1]}
+    for text in ("BSD 2-Clause License", "under the MPL license", "under the NIT license", "Creative Commons Attribution Commercial", "Apache License, Version 12",
+                 "GNU General Public License version 1"):
+        assert labels(text) == set(), text
+    # These are misspelt for the test.
+    for text, label in {"BSD 3-Cluase License": "bsd-3-clause", "BSD3 Clause Licence": "bsd-3-clause", "undr the MIT lisense": "mit", "under the MITlicense": "mit",
+                        "Creative Comons Atribution Non-Commercial": "cc-by-nc", "Apache Licence Version2": "apache-2", "GNU General Publik Licence, version 3": "gpl-3"}.items():
+        assert labels(text) == {label}, text
+
+
 def plain_spans(text):
     """The formats without any of the precautions against slow matching."""
     luhn = lambda v: sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(re.sub(r"\D", "", v)[::-1])) % 10 == 0

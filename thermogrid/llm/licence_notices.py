@@ -27,6 +27,10 @@ NOTICES = {
 }
 # One edit for so many characters; shorter notices are matched exactly, since one letter changes their meaning.
 CHARACTERS_PER_EDIT = 10
+# What tells one licence from another allows no edits: its name, its number, the "non" of noncommercial, and the last character.
+DISTINCT = regex.compile(r"\bmit\b|\b[0-9]+\b|\bnon(?=commercial)|.$")
+# Except that scanned texts confuse these letters; each counts as an edit.
+LOOKALIKES = {"i": "[il1]"}
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII; all other bytes separate them.
 _TABLE = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -42,12 +46,27 @@ class Notice:
     def __post_init__(self):
         text = self.wording.encode()
         self.edits = len(text) // CHARACTERS_PER_EDIT
-        # The last character tells versions apart, so it allows no edit.
-        head, tail = regex.escape(self.wording[:-1]), regex.escape(self.wording[-1])
-        self.pattern = regex.compile(rf"(?b)(?<= )(?:{head}){{e<={self.edits}}}{tail}(?= )".encode())
+        self.pattern = regex.compile(f"(?b)(?<= ){self._parts()}(?= )".encode())
         size = -(-len(text) // (self.edits + 1))
         self.pieces = [(at, text[at:at + size]) for at in range(0, len(text), size)]
 
+    def _parts(self) -> str:
+        """The wording as a pattern: its distinct parts in groups, and up to `edits` edits in each part between them."""
+        pattern, done, self.distinct = "", 0, []
+        for part in DISTINCT.finditer(self.wording):
+            start, end = part.span()
+            if start > done:
+                pattern += f"(?:{regex.escape(self.wording[done:start])}){{e<={self.edits}}}"
+            # A whole word stays one: beside it is a blank or, where that is missing, the next word.
+            if self.wording[start - 1] == " ":
+                pattern += f"(?<=[ {self.wording[start - 2]}])"
+            pattern += "(" + "".join(LOOKALIKES.get(c, regex.escape(c)) for c in part[0]) + ")"
+            if self.wording[end:end + 1] == " ":
+                pattern += f"(?=[ {self.wording[end + 1]}])"
+            self.distinct.append(part[0].encode())
+            done = end
+        return pattern
+
     def exact(self, text: bytes) -> list[int]:
         needle, found, at = b" " + self.wording.encode() + b" ", [], -1
         while (at := text.find(needle, at + 1)) >= 0:
@@ -62,7 +81,8 @@ class Notice:
             while (at := text.find(piece, at + 1)) >= 0:
                 low = max(0, at - offset - self.edits - 1)
                 if m := self.pattern.search(text, low, at - offset + length + self.edits + 1):
-                    if edits := sum(m.fuzzy_counts):
+                    edits = sum(m.fuzzy_counts) + sum(a != b for x, y in zip(self.distinct, m.groups()) for a, b in zip(x, y))
+                    if 0 < edits <= self.edits:
                         found[m.start()] = (m.start(), m.end(), edits)
         return sorted(found.values())
 
