@@ -130,21 +130,19 @@ def test_word_probabilities_sum_to_at_most_one(spark):
     assert 0.2 < sum(10 ** r.score for r in scored) <= 1
 
 
-def test_pieces_reach_the_best_score_and_decode(spark):
+def test_pieces_follow_the_merges_and_decode(spark):
     from sentencepiece import SentencePieceProcessor
 
     model = tokenizer_bytes("piece_bpe_32k.model")
     codec, processor = piece_encoding.PieceCodec(model), SentencePieceProcessor(model_proto=model)
-    known = {processor.id_to_piece(i): processor.get_score(i) for i in range(259, processor.get_piece_size())}
-    for word in ("▁the", "▁hello", "▁a,b", "▁日本x"):
-        options = []
-        for cuts in product([0, 1], repeat=len(word) - 1):
-            at = [0, *[i + 1 for i, c in enumerate(cuts) if c], len(word)]
-            parts = [word[i:j] for i, j in zip(at, at[1:])]
-            if all(p in known for p in parts):
-                options.append(sum(known[p] for p in parts))
-        ids = codec.encode(word[1:])
-        assert not options or sum(processor.get_score(i) for i in ids) == pytest.approx(max(options))
+    known = {processor.id_to_piece(i): (processor.get_score(i), i) for i in range(259, processor.get_piece_size())}
+    assert [processor.id_to_piece(i) for i in codec.encode("house")] == ["▁house"]
+    for text in ("the", "hello", "a,b", "  two blanks", "unbelievable houses", "misinterpretation of temperatures"):
+        parts = list("▁" + text.replace(" ", "▁"))
+        while pairs := [(-known[a + b][0], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in known]:
+            at = min(pairs)[1]
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        assert codec.encode(text) == [known[x][1] for x in parts]
     texts = [None, "", " ", "  two  blanks \n\n x", "naïve 日本 😀x", "z" * 20_000, "the the"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     encoded = piece_encoding.encode_documents(docs, "piece_bpe_32k.model")

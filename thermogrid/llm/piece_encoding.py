@@ -1,12 +1,11 @@
-"""SentencePiece encoding and decoding: the best-scored segmentation of a text into vocabulary pieces.
+"""SentencePiece encoding and decoding of whole texts.
 
-An Aho-Corasick automaton over all pieces reads a text once. At each position its output links give every piece that ends there, and each
-relaxes the best score reached so far (Viterbi). Characters that no piece covers are spelled as bytes.
+The pieces of a text come from the merges of the model: its characters are joined pair by pair, the pair with the best rank first. The
+ranks are no probabilities, so their sum over a segmentation says nothing. Characters that no piece covers are spelled as bytes.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,87 +16,36 @@ from pyspark.sql import functions as F
 from thermogrid.llm.storage import tokenizer_bytes
 
 BLANK = "▁"
-# Distinct words whose pieces a worker remembers; later ones are segmented each time they occur.
-REMEMBERED = 500_000
-# An uncovered character scores so much less than the worst piece.
-UNKNOWN_PENALTY = 10.0
 
 
 class PieceCodec:
-    """Encodes and decodes with the pieces and scores of a SentencePiece model file."""
+    """Encodes and decodes with the pieces and merges of a SentencePiece model file."""
 
     def __init__(self, model: bytes):
         self.model = model
-        self._words = None
+        self._processor = None
 
     def __getstate__(self):
-        return {"model": self.model, "_words": None}
+        return {"model": self.model, "_processor": None}
 
     def _load(self) -> None:
-        import ahocorasick
         from sentencepiece import SentencePieceProcessor
 
         processor = SentencePieceProcessor(model_proto=self.model)
         ids = range(processor.get_piece_size())
-        self.pieces = [processor.id_to_piece(i) for i in ids]
-        self.byte_ids = {int(self.pieces[i][3:5], 16): i for i in ids if processor.is_byte(i)}
-        self.unknown = processor.unk_id()
         plain = [i for i in ids if not (processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i))]
-        self.automaton = ahocorasick.Automaton()
-        for i in plain:
-            self.automaton.add_word(self.pieces[i], (len(self.pieces[i]), processor.get_score(i), i))
-        self.automaton.make_automaton()
-        self.worst = min(processor.get_score(i) for i in plain) - UNKNOWN_PENALTY
-        # Where no piece has a blank after another character, or a line end, words can be segmented one by one.
-        joined = any(BLANK in self.pieces[i].lstrip(BLANK) or "\n" in self.pieces[i] for i in plain)
-        self.units = re.compile(r"(?s).+" if joined else rf"\n|{BLANK}*[^{BLANK}\n]+|{BLANK}+")
-        self.decoded = {i: bytes([b]) for b, i in self.byte_ids.items()} | {i: self.pieces[i].replace(BLANK, " ").encode() for i in plain}
-        self._words = {}
-
-    def _segment(self, word: str) -> list[int]:
-        best, via, done = [0.0] * (len(word) + 1), [None] * (len(word) + 1), 0
-
-        def settle(until: int) -> None:
-            """Weigh spelling the last character as bytes, for the positions that no further piece can end at."""
-            for at in range(done + 1, until + 1):
-                if via[at] is None or best[at - 1] + self.worst > best[at]:
-                    best[at], via[at] = best[at - 1] + self.worst, (at - 1, None)
-
-        for last, (length, score, piece) in self.automaton.iter(word):
-            if last > done:
-                settle(last)
-                done = last
-            start, end = last + 1 - length, last + 1
-            score += best[start]
-            if via[end] is None or score > best[end]:
-                best[end], via[end] = score, (start, piece)
-        settle(len(word))
-        ids, at = [], len(word)
-        while at:
-            start, piece = via[at]
-            if piece is None:
-                ids += [self.byte_ids.get(b, self.unknown) for b in reversed(word[start:at].encode())]
-            else:
-                ids.append(piece)
-            at = start
-        return ids[::-1]
+        self.decoded = {i: bytes([int(processor.id_to_piece(i)[3:5], 16)]) for i in ids if processor.is_byte(i)}
+        self.decoded |= {i: processor.id_to_piece(i).replace(BLANK, " ").encode() for i in plain}
+        self._processor = processor
 
     def encode(self, text: str | None) -> list[int]:
         """Piece ids; none for a null or empty text."""
-        if self._words is None:
+        if self._processor is None:
             self._load()
-        ids: list[int] = []
-        for word in self.units.findall(BLANK + text.replace(" ", BLANK)) if text else ():
-            found = self._words.get(word)
-            if found is None:
-                found = self._segment(word)
-                if len(self._words) < REMEMBERED:
-                    self._words[word] = found
-            ids += found
-        return ids
+        return self._processor.encode(text) if text else []
 
     def decode(self, ids: list[int]) -> str:
-        if self._words is None:
+        if self._processor is None:
             self._load()
         return b"".join(map(self.decoded.__getitem__, ids)).decode(errors="replace")[1:]
 
