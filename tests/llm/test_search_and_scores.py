@@ -46,6 +46,21 @@ def test_groups_equal_all_pairs(spark, monkeypatch, block):
     assert shingle_join.near_duplicate_groups(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    linked = 0
+    for _ in range(3000):
+        size = int(rng.integers(1, 400))
+        first = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        changed = int(rng.integers(0, 2 + size * (100 - percent) // percent))
+        second = np.unique(np.concatenate((first[rng.permutation(len(first))[changed // 2:]], rng.integers(0, 1 << 63, changed - changed // 2, dtype=np.uint64))))
+        if 100 * len(np.intersect1d(first, second)) >= percent * len(np.union1d(first, second)):
+            linked += 1
+            assert len(np.intersect1d(*(shingle_join.signatures(s, percent) for s in (first, second))))
+    assert linked > 1000
+
+
 def test_different_texts_stay_under_a_shared_or_missing_id(spark):
     a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
     rows = [(None, a), (None, b), (None, b), (None, ""), (None, None), (1, c), (5, c), (5, d), (5, d), (7, a), (8, ""), (8, "")]

@@ -3,7 +3,7 @@
 Shingles are hashed, and the range of hashes (the universe) is cut into segments, so many per size band that two linked
 sets must agree in whole segments: with at most H different shingles between them, H + 1 segments leave one untouched. The
 hash of a set's part in each segment is indexed; sets that share one are candidates. Costs decide the details: short sets, whose
-segments would hold too few shingles to be telling, index one large segment with all its one-deletion neighbours instead; longer
+segments would hold too few shingles to be telling, index few large segments with all their one-deletion neighbours instead; longer
 ones have some segments to spare and leave out their own smallest ones, which many unrelated sets would share.
 
 Sets with equal shingles are one node from the start. Candidates are gathered into clusters, and within a cluster the similarity
@@ -29,6 +29,8 @@ SHINGLE = 3
 PERCENT = 90
 # A segment of fewer shingles than this is too common to index if there is another way.
 TELLING = 6
+# From so many differences on, leaving out small segments costs less than indexing every one-deletion neighbour.
+FEW = 4
 # Bits of the filter that keeps texts without a candidate from being moved, whatever their number: 2 MB for every task.
 FILTER_BITS = 1 << 24
 # Sets compared with each other in one task.
@@ -76,9 +78,13 @@ def segmentation(low: int, high: int, percent: int) -> tuple[int, int, bool]:
     high * (100 - percent) / percent places.
     """
     differences = high * (100 - percent) // percent
-    if differences and low / (differences + 1) < TELLING:
+    small = differences and low / (differences + 1) < TELLING
+    if small and differences < FEW:
         return differences // 2 + 1, 0, True  # two differences for each segment, and one segment with at most one
-    spare = 0 if differences < 16 else 1 + differences // 50
+    if small:
+        spare = max(1, differences // 5)
+    else:
+        spare = 0 if differences < 16 else 1 + differences // 50
     return differences + 1 + 2 * spare, spare, False  # both sets of a pair leave out `spare`
 
 
