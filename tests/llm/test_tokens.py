@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from thermogrid.llm import packing, token_counts
+from thermogrid.llm import packing, token_counts, word_encoding
 from thermogrid.llm.storage import tokenizer_bytes
 
 ODD_TEXTS = [
@@ -33,6 +33,24 @@ def test_counts_equal_the_library(spark, odd_docs):
         assert r.over_limit == (r.n_tokens > 100)
 
 
+@pytest.mark.parametrize("most", [5, 200_000])
+def test_ids_and_decoded_texts_equal_the_library(spark, odd_docs, most):
+    library = Tokenizer.from_str(tokenizer_bytes("word_bpe_49k.json").decode())
+    docs = odd_docs.withColumnRenamed("n_tokens", "ids")  # a column named like a result
+    rows = word_encoding.decode_documents(word_encoding.encode_documents(docs, "word_bpe_49k.json", most), "word_bpe_49k.json").collect()
+    want = [(i, library.encode(t or "", add_special_tokens=False).ids) for i, t in [*enumerate(ODD_TEXTS), (3, "repeated row"), (3, "repeated row")]]
+    as_library = Counter((i, np.array(ids, dtype="<u4").tobytes(), library.decode(ids, skip_special_tokens=False)) for i, ids in want)
+    assert Counter((r.doc_id, bytes(r.ids), r.decoded) for r in rows) == as_library
+    assert word_encoding.encode_documents(docs.where("false"), "word_bpe_49k.json").count() == 0
+
+
+def test_table_keeps_the_most_frequent_words(spark):
+    words = spark.range(1, 101).selectExpr("cast(id as string) as word", "id as n")
+    kept = {r.n for r in word_encoding.most_frequent(words, 30).collect()}
+    assert 20 < len(kept) <= 30 and kept == set(range(min(kept), 101))
+    assert word_encoding.most_frequent(words, 100).count() == 100 and word_encoding.most_frequent(words.where("false"), 3).count() == 0
+
+
 def test_every_document_is_packed_whole(spark, odd_docs):
     library = Tokenizer.from_str(tokenizer_bytes("word_bpe_49k.json").decode())
     rows = packing.packed_documents(odd_docs, "word_bpe_49k.json", capacity=64).collect()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermogrid.llm import lattice_scores, licence_notices, metric_tree, packing, personal_data, piece_encoding, quality_rules, shingle_join, token_counts, toxicity
+from thermogrid.llm import lattice_scores, licence_notices, metric_tree, packing, personal_data, piece_encoding, quality_rules, shingle_join, token_counts, toxicity, word_encoding
 from thermogrid.llm.storage import read_documents, read_labels
 
 EXACT_NOTICES = ["under the mit license", "apache license version 2", "cc by nc"]
@@ -67,6 +67,14 @@ def piece_encoding_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return piece_encoding.encode_documents(read_documents(spark, sf_dir), "piece_bpe_32k.model")
 
 
+def word_encoding_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's ids and of the text that they decode to, to compare stored encodings with."""
+    tokenizer = "word_bpe_49k.json"
+    encoded = word_encoding.encode_documents(read_documents(spark, sf_dir).select("doc_id", "text"), tokenizer).drop("text")
+    return word_encoding.decode_documents(encoded, tokenizer).select(
+        "doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
 def near_duplicates_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by sharing nine tenths of their three-word shingles."""
     return shingle_join.near_duplicate_groups(read_documents(spark, sf_dir))
