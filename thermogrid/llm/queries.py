@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermogrid.llm import lattice_scores, licence_notices, metric_tree, packing, personal_data, piece_encoding, quality_rules, shingle_join, token_counts, toxicity, word_encoding
+from thermogrid.llm import lattice_scores, licence_notices, metric_tree, packing, personal_data, phrases, piece_encoding, quality_rules, shingle_join, token_counts, toxicity, word_encoding
 from thermogrid.llm.storage import read_documents, read_labels
 
 EXACT_NOTICES = ["under the mit license", "apache license version 2", "cc by nc"]
@@ -67,6 +67,11 @@ def piece_encoding_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return piece_encoding.encode_documents(read_documents(spark, sf_dir), "piece_bpe_32k.model")
 
 
+def collocations_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return phrases.collocations(read_documents(spark, sf_dir))
+
+
 def word_encoding_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text that they decode to, to compare stored encodings with."""
     tokenizer = "word_bpe_49k.json"
