@@ -140,7 +140,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def whole_number_vectors(embeddings: DataFrame, factor: int = 256) -> DataFrame:
-    """vec_id and vector: each component times `factor`, rounded down. Vectors that are null or hold a null or non-finite component are left out."""
+def whole_number_vectors(embeddings: DataFrame, *kept: str, factor: int = 256) -> DataFrame:
+    """vec_id, the columns `kept` and vector: each component times `factor`, rounded down. Vectors that are null or hold a null or non-finite component
+    are left out."""
     usable = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return embeddings.where(usable).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * factor)).alias("vector"))
+    return embeddings.where(usable).select("vec_id", *kept, F.transform("embedding", lambda x: F.floor(x.cast("double") * factor)).alias("vector"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermogrid.llm import lattice_scores, licence_notices, metric_tree, packing, personal_data, phrases, piece_encoding, quality_rules, shingle_join, token_counts, toxicity, word_encoding
+from thermogrid.llm import hard_negatives, lattice_scores, licence_notices, metric_tree, packing, personal_data, phrases, piece_encoding, quality_rules, shingle_join, token_counts, toxicity, word_encoding
 from thermogrid.llm.storage import read_documents, read_labels
 
 EXACT_NOTICES = ["under the mit license", "apache license version 2", "cc by nc"]
@@ -29,6 +29,12 @@ def nearest_vectors_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metric_tree.largest_products(vectors, vectors.where("vec_id % 50 = 0"), 5)
 
 
+def labelled_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Up to ten hard negatives for each of the five best positives of every hundredth embedding."""
+    vectors = metric_tree.whole_number_vectors(embeddings, "label")
+    return hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
 def licence_notices_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licences that each document names, and where."""
     return licence_notices.notice_report(read_documents(spark, sf_dir), EXACT_NOTICES)
