@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_matches_sql
 from thermogrid.plans import heatwaves as HW
 from thermogrid.plans import layers as L
+from thermogrid.plans import reports as R
 from thermogrid.plans import weather as W
 from thermogrid.plans.sql import composed, statement
 from thermogrid.sources.tables import read_table
@@ -18,6 +19,9 @@ CASES = {
     "grid_heatwaves": (HW.grid_heatwave_sacs_query, lambda: composed("grid_cell_heatwaves", "clean_weather")),
     "area_perimeter": (L.polygon_area_query, lambda: statement("municipal_area_perimeter")),
     "layer_box": (L.bbox_filter_query, lambda: statement("municipalities_in_box")),
+    "alert_thresholds": (R.alert_thresholds_query, lambda: statement("heat_alert_thresholds")),
+    "department_means": (R.weighted_mean_strict_query, lambda: statement("department_daily_means")),
+    "flag_runs": (R.run_lengths_query, lambda: statement("heat_flag_runs")),
     "centroids": (L.polygon_centroid_query, lambda: statement("municipal_centroids")),
 }
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from thermogrid.operators.joins import natural_join
 from thermogrid.plans.weather import clean_weather
 from thermogrid.sources.tables import Layers, read_year
-from thermogrid.sources.text import read_decimal_comma_csv, write_decimal_comma_csv
+from thermogrid.sources.text import read_decimal_comma_csv, read_typed_csv, write_decimal_comma_csv
 
 
 def test_decimal_comma_export_round_trip(spark, odd_dir, scratch):
@@ -24,14 +26,39 @@ def test_decimal_comma_export_round_trip(spark, odd_dir, scratch):
     assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
 
 
+def test_decimal_comma_text_keeps_every_value(spark, scratch):
+    values = [0.0001, 12345678.9, -1.5e-7, 3.0, 1e22, -0.1, 1 / 3, 123456789012345680.0, 5e-324, 0.0, 1e7, 1234567.0, None]
+    df = spark.createDataFrame([(v, f"{i:03}", dt.date(2020, 5, 1) if i else None) for i, v in enumerate(values)], "v double, code string, day date").coalesce(1)
+    write_decimal_comma_csv(df, f"{scratch}/c")
+    lines = [r.value for r in spark.read.text(f"{scratch}/c").collect()]
+    assert lines[:3] == ["v;code;day", "0,00010;000;NA", "12345678,9;001;2020-05-01"] and lines[-1] == "NA;012;2020-05-01"
+    back = read_decimal_comma_csv(spark, f"{scratch}/c", df.schema)
+    assert back.schema == df.schema and [r.v for r in back.orderBy("code").collect()] == values
+
+
+def test_typed_csv_comes_back_unchanged_or_fails(spark, scratch):
+    df = spark.createDataFrame([("01005", 0.1 + 0.2, None), ("2A004", None, dt.date(2020, 5, 1))], "code string, v double, day date").coalesce(1)
+    df.write.option("header", True).csv(f"{scratch}/c")
+    assert_same_rows(read_typed_csv(spark, f"{scratch}/c", df.schema), df.collect(), digits=17)
+    df.select("v", "code", "day").write.option("header", True).csv(f"{scratch}/shifted")
+    spark.createDataFrame([("code,v,day",), ("01005,1.5",)], "value string").coalesce(1).write.text(f"{scratch}/short")
+    for damaged in ("shifted", "short"):
+        with pytest.raises(Exception):
+            read_typed_csv(spark, f"{scratch}/{damaged}", df.schema).collect()
+
+
 def test_read_year_prunes_partitions(spark, scratch):
     rows = [(y, dt.date(y, 6, 1), float(y)) for y in (2019, 2020, 2021) for _ in range(3)]
     df = spark.createDataFrame(rows, "year int, date date, v double")
     df.write.partitionBy("year").parquet(f"{scratch}/t")
-    one = read_year(spark, f"{scratch}/t", 2020)
-    assert sorted(r.v for r in one.collect()) == [2020.0] * 3
-    plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(year" in plan
+    schema = df.drop("year").schema
+    one = read_year(spark, f"{scratch}/t", 2020, schema)
+    assert sorted(r.v for r in one.collect()) == [2020.0] * 3 and one.columns == ["date", "v"]
+    assert all("year=2020" in f for f in one.inputFiles())
+    for part in Path(f"{scratch}/t/year=2021").glob("part-*"):
+        part.write_text("damaged for the test")
+    assert read_year(spark, f"{scratch}/t", 2020, schema).count() == 3
+    assert read_year(spark, f"{scratch}/t", 1999, schema).count() == 0
 
 
 def test_natural_join_matches_nulls_on_every_shared_column(spark):

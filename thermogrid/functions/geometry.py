@@ -8,10 +8,14 @@ Everything is built from higher-order functions (transform, aggregate, filter),
 code generation with no Python in the loop. Areas and centroids are computed relative to the ring's first point,
 which keeps the shoelace sums exact for integer-valued metre coordinates far from the origin.
 
-Clipping is Sutherland-Hodgman against the half-planes of a convex clip region (here always an axis-aligned
-rectangle: a grid cell or a population square). The subject may be concave: the zero-width bridges the algorithm
+Clipping is Sutherland-Hodgman against the half-planes of a convex clip region: a rectangle (a grid cell or a
+population square) or a triangle. The subject may be concave: the zero-width bridges the algorithm
 can leave add no area and no moment, so areas and centroids of the clipped piece stay exact. A polygon with
 holes is clipped ring by ring; its piece area is the clipped outer area minus the clipped hole areas.
+
+Two polygons of any shape are overlaid through triangles: a ring is the sum of the triangles between its first point and
+each edge, counted negative where the edge runs backwards. One polygon is cut up like that, the other is clipped by each
+triangle, and the signed areas and moments of all clips add up to those of the common part.
 """
 
 from __future__ import annotations
@@ -225,6 +229,69 @@ def clipped_polygon_area(polygon: Column, half_planes: Column) -> Column:
     return _sum(F.transform(polygon, ring_term))
 
 
+# ---------------------------------------------------------------------------------------------------------------
+# Overlay of two polygons
+
+
+def signed_triangles(polygon: Column) -> Column:
+    """ARRAY<STRUCT<sign, planes>>: triangles, as half-planes, whose signed sum is the polygon with its holes cut out."""
+
+    def triangles(ring, hole):
+        def of_edge(p, q, o):
+            twice = (p.x - o.x) * (q.y - o.y) - (q.x - o.x) * (p.y - o.y)
+            # half-planes have the triangle on the left of each side, so a clockwise triangle is walked backwards
+            b, c = (F.when(twice > 0, F.struct(v.x.alias("x"), v.y.alias("y"))).otherwise(F.struct(w.x.alias("x"), w.y.alias("y"))) for v, w in ((p, q), (q, p)))
+            side = lambda u, v: F.struct((v.y - u.y).alias("a"), (u.x - v.x).alias("b"), ((v.y - u.y) * u.x - (v.x - u.x) * u.y).alias("c"))
+            return F.struct(F.signum(twice).alias("sign"), F.array(side(o, b), side(b, c), side(c, o)).alias("planes"))
+
+        def oriented(r):
+            turn = F.when((ring_signed_area(r) < 0) == hole, 1.0).otherwise(-1.0)
+            return F.transform(_edge_terms(r, of_edge), lambda t: F.struct((t.sign * turn).alias("sign"), t.planes.alias("planes")))
+
+        return let(open_ring(ring), oriented)
+
+    return F.filter(F.flatten(F.transform(polygon, lambda r, i: triangles(r, i > 0))), lambda t: t.sign != 0)
+
+
+def overlap_moments(polygon: Column, triangles: Column, within: Column | None = None) -> Column:
+    """STRUCT(a, mx, my) of the part that `polygon` shares with the one that `triangles` (see above) were cut from.
+
+    `within`, half-planes of a convex region, limits the common part further.
+    """
+
+    def clipped(t):
+        planes = t.planes if within is None else F.concat(t.planes, within)
+        return let(clipped_polygon_moments(polygon, planes),
+                   lambda m: F.struct((t.sign * m.a).alias("a"), (t.sign * m.mx).alias("mx"), (t.sign * m.my).alias("my")))
+
+    return _sum_moments(F.transform(triangles, clipped))
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# Points and polygons
+
+
+def point_polygon_distance(px: Column, py: Column, polygon: Column) -> Column:
+    """Euclidean distance from a point to a polygon: 0 inside and on borders; from within a hole, the way to the nearest border.
+
+    A point is inside when a ray from it crosses the rings an odd number of times.
+    """
+
+    def of_edge(p, q, _):
+        dx, dy = q.x - p.x, q.y - p.y
+        along = F.coalesce(F.try_divide((px - p.x) * dx + (py - p.y) * dy, dx * dx + dy * dy), F.lit(0.0))
+        t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), along))
+        ex, ey = p.x + t * dx - px, p.y + t * dy - py
+        crosses = ((p.y > py) != (q.y > py)) & (px < p.x + F.coalesce(F.try_divide((py - p.y) * dx, dy), F.lit(0.0)))
+        return F.struct(F.sqrt(ex * ex + ey * ey).alias("d"), crosses.cast("int").alias("n"))
+
+    def nearest(edges):
+        crossings = F.aggregate(edges, F.lit(0), lambda n, e: n + e.n)
+        return F.when(crossings % 2 == 1, F.lit(0.0)).otherwise(F.array_min(F.transform(edges, lambda e: e.d)))
+
+    return let(F.flatten(F.transform(polygon, lambda r: _edge_terms(open_ring(r), of_edge))), nearest)
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Points and rectangles
 
@@ -282,3 +349,19 @@ def to_lambert93(lon_deg: str | Column, lat_deg: str | Column) -> Column:
     x = F.lit(LAMBERT93["x0"]) + rho * F.sin(theta)
     y = F.lit(LAMBERT93["y0"] + rho0) - rho * F.cos(theta)
     return F.struct(x.alias("x"), y.alias("y"))
+
+
+def from_lambert93(x: str | Column, y: str | Column) -> Column:
+    """STRUCT(x longitude, y latitude) in degrees from metres of EPSG 2154, the way back from `to_lambert93`.
+
+    The sine of the latitude follows from the isometric latitude by steps that each reduce the error by the square of the
+    eccentricity (0.0067), so eight reach the precision of doubles.
+    """
+    e, n, big_f, rho0 = _lcc_constants(**LAMBERT93)
+    dx, dy = col_of(x) - F.lit(LAMBERT93["x0"]), F.lit(LAMBERT93["y0"] + rho0) - col_of(y)
+    isometric = -F.log(F.sqrt(dx * dx + dy * dy) / F.lit(GRS80_A * big_f)) / F.lit(n)
+    sine = F.tanh(isometric)
+    for _ in range(8):
+        sine = F.tanh(isometric + F.lit(e) * F.atanh(F.lit(e) * sine))
+    lon = F.degrees(F.atan2(dx, dy) / F.lit(n)) + F.lit(LAMBERT93["lon0"])
+    return F.struct(lon.alias("x"), F.degrees(F.asin(sine)).alias("y"))

@@ -19,10 +19,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermogrid.functions.geometry import point_rect_distance
 from thermogrid.functions.values import dept_of, is_metropolitan_code, is_overseas_code
 from thermogrid.functions.weighted import weighted_mean_skip_missing, weighted_mean_strict
 from thermogrid.operators import spatial as S
 from thermogrid.operators.joins import broadcast_derived, broadcast_if_small
+from thermogrid.operators.nearest import nearest_features
 from thermogrid.session import materialize
 
 CELL_BIN = 8000.0  # metres: one 8 km grid cell
@@ -139,17 +141,11 @@ def _inside_and_nearest(points: DataFrame, cells: DataFrame, bin_size: float) ->
     inside = S.points_in_rects(pts, "x", "y", rects, bin_size).select(
         *key, "x", "y", "maille", F.lit(False).alias("nearest"))
     outside = pts.join(inside.select(*key).distinct(), key, "left_anti")
-    # one small job: how many points lie in no cell, and the extent of those points and the cells together
-    ext = rects.select(F.lit(0).alias("n"), F.min("xmin").alias("a"), F.min("ymin").alias("b"),
-                       F.max("xmax").alias("c"), F.max("ymax").alias("d")).unionByName(
-        outside.select(F.count(F.lit(1)).alias("n"), F.min("x").alias("a"), F.min("y").alias("b"),
-                       F.max("x").alias("c"), F.max("y").alias("d"))
-    ).agg(F.sum("n"), F.min("a"), F.min("b"), F.max("c"), F.max("d")).first()
-    if ext is None or not ext[0] or any(v is None for v in ext[1:]):
+    if outside.isEmpty() or rects.isEmpty():
         return inside, None
-    ext = ext[1:]
-    extent = max(ext[2] - ext[0], ext[3] - ext[1]) * 2.0 + bin_size
-    near = S.nearest_rect(outside, key, "x", "y", rects, "maille", bin_size, extent)
+    corners = rects.withColumns({"at_x": F.col("xmin"), "at_y": F.col("ymin")})
+    box = [F.col(c) for c in S.RECT_COLS]
+    near = nearest_features(outside, key, "x", "y", corners, "maille", lambda x, y: point_rect_distance(x, y, *box), bin_size)
     near = near.join(outside, key).select(*key, "x", "y", "maille", F.lit(True).alias("nearest"), "distance")
     return inside, near
 

@@ -1,11 +1,13 @@
 """Dissolve member outlines into one outline per key (e.g. municipalities into health areas).
 
-The members of a key tile its region, and neighbours share vertices, so an edge shared by two members is
-interior and every edge seen once is on the outline. The heavy part runs as plain Spark aggregation:
+The members of a key tile its region, so an edge shared by two members is interior and every edge seen once is on
+the outline. The heavy part runs as plain Spark aggregation:
 1. member rings are oriented (outer counter-clockwise, holes clockwise) and exploded into directed edges;
-2. edges are grouped by key and undirected end points; an edge seen an odd number of times is an outline edge
+2. edges are grouped by key and undirected end points; an edge seen an odd number of times may be an outline edge
    (partial aggregation folds the shared edges before the shuffle);
-3. area (shoelace over the oriented outline edges), perimeter and member count are further aggregations.
+3. what is left is split wherever a vertex of another left edge lies on it, and counted again: neighbours need not
+   share vertices, so a long edge can run along two short ones;
+4. area (shoelace over the oriented outline edges), perimeter and member count are further aggregations.
 Only the outline edges of one key reach Python, to be chained into closed rings (`applyInPandas`); holes are
 the clockwise rings, each attached to the outer ring that contains it.
 """
@@ -19,8 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermogrid.functions import geometry as G
+from thermogrid.operators.spatial import points_in_rects
+from thermogrid.session import materialize
 from thermogrid.sources.tables import GEOMETRY
 
+# Metres: bins in which edges and vertices meet, and how near a vertex must be to lie on an edge.
+NODE_BIN, ON_EDGE = 4000.0, 1e-6
+
 
 def oriented_edges(df: DataFrame, key: str, member: str, geom: str = "geom") -> DataFrame:
     """Directed edges (px, py, qx, qy) of every ring, outer rings counter-clockwise and holes clockwise."""
@@ -57,6 +64,31 @@ def outline_edges(edges: DataFrame, key: str) -> DataFrame:
     return counted.where(F.col("n") % 2 == 1).select(key, "d.*")
 
 
+def split_at_vertices(edges: DataFrame, key: str, bin_size: float = NODE_BIN) -> DataFrame:
+    """`edges` (as from `outline_edges`) cut at every vertex of the same key that lies on them, in the same direction.
+
+    Edges and vertices meet in square bins; a vertex within `ON_EDGE` metres of an edge lies on it.
+    """
+    numbered = edges.withColumn("edge", F.struct("px", "py", "qx", "qy"))
+    boxes = numbered.select(F.col(key).alias("_key"), "edge", *[
+        (end(f"p{axis}", f"q{axis}") + margin).alias(f"{axis}{name}") for name, end, margin in (("min", F.least, -ON_EDGE), ("max", F.greatest, ON_EDGE)) for axis in "xy"])
+    vertices = edges.select(key, F.col("px").alias("vx"), F.col("py").alias("vy")).union(edges.select(key, "qx", "qy")).distinct()
+    met = points_in_rects(vertices, "vx", "vy", boxes, bin_size).where(F.col(key) == F.col("_key"))
+    dx, dy = F.col("edge.qx") - F.col("edge.px"), F.col("edge.qy") - F.col("edge.py")
+    ax, ay = F.col("vx") - F.col("edge.px"), F.col("vy") - F.col("edge.py")
+    length = F.sqrt(dx * dx + dy * dy)
+    along, off = (ax * dx + ay * dy) / length, F.abs(ax * dy - ay * dx) / length
+    on = met.where((off <= ON_EDGE) & (along > ON_EDGE) & (along < length - ON_EDGE))
+    cuts = on.groupBy(key, "edge").agg(F.array_sort(F.collect_list(F.struct(along.alias("along"), "vx", "vy"))).alias("cuts"))
+    joined = numbered.join(cuts, [key, "edge"], "left")
+    point = lambda x, y: F.struct(x.alias("x"), y.alias("y"))
+    inner = F.coalesce(F.transform("cuts", lambda c: point(c.vx, c.vy)), F.array().cast("array<struct<x:double,y:double>>"))
+    path = joined.select(key, F.concat(F.array(point(F.col("px"), F.col("py"))), inner, F.array(point(F.col("qx"), F.col("qy")))).alias("path"))
+    steps = F.transform(F.slice("path", F.lit(1), F.size("path") - 1), lambda p, i: F.struct(
+        p.x.alias("px"), p.y.alias("py"), F.get("path", i + 1).x.alias("qx"), F.get("path", i + 1).y.alias("qy")))
+    return path.select(key, F.explode(steps).alias("e")).select(key, "e.*")
+
+
 def _stitch(pdf: pd.DataFrame, key: str) -> pd.DataFrame:
     """Chain directed outline edges of one key into closed rings; group holes under their outer ring."""
     nxt: dict[tuple, list[int]] = {}
@@ -115,7 +147,8 @@ def _stitch(pdf: pd.DataFrame, key: str) -> pd.DataFrame:
 def dissolve_by_key(df: DataFrame, key: str, member: str, geom: str = "geom") -> DataFrame:
     """One row per key: geom (union outline), area, perimeter, n_members."""
     edges = oriented_edges(df, key, member, geom)
-    outline = outline_edges(edges, key)
+    left = materialize(outline_edges(edges, key))
+    outline = outline_edges(split_at_vertices(left, key), key)
     measures = outline.groupBy(key).agg(
         (F.sum(F.col("px") * F.col("qy") - F.col("qx") * F.col("py")) / 2.0).alias("area"),
         F.sum(F.sqrt((F.col("qx") - F.col("px")) ** 2 + (F.col("qy") - F.col("py")) ** 2)).alias("perimeter"),

@@ -161,3 +161,16 @@ def runs_of_ones(df: DataFrame, flag: str, keys: Sequence[str], order: str = "da
     starts = F.when(on & ~prev_on, 1).otherwise(0)
     t = df.withColumn("_start", starts).withColumn("_run", F.sum("_start").over(before))
     return t.withColumn("run_id", F.when(on, F.col("_run"))).drop("_start", "_run")
+
+
+def run_lengths(df: DataFrame, flag: str, keys: Sequence[str], order: str = "date") -> DataFrame:
+    """keys, value, start_date, end_date, n_days: every maximal run of rows with one value of `flag` in each series.
+
+    NULL is a value of its own that equals NULL. Rows count, not calendar days, so a missing day neither ends a run nor adds to it.
+    """
+    w = series_window(keys, order)
+    same = F.col(flag).eqNullSafe(F.lag(flag).over(w)) & (F.row_number().over(w) > 1)
+    t = df.withColumn("_change", F.when(same, 0).otherwise(1))
+    t = t.withColumn("_run", F.sum("_change").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return t.groupBy(*keys, "_run", F.col(flag).alias("value")).agg(
+        F.min(order).alias("start_date"), F.max(order).alias("end_date"), F.count(F.lit(1)).alias("n_days")).drop("_run")

@@ -102,45 +102,6 @@ def points_in_rects(points: DataFrame, x: str, y: str, rects: DataFrame, bin_siz
     return joined.where(inside).drop("bx", "by")
 
 
-def nearest_rect(points: DataFrame, point_key: list[str], x: str, y: str, rects: DataFrame, rect_key: str,
-                 start_radius: float, extent: float) -> DataFrame:
-    """For each point, the rectangle at the smallest distance (ties to the smallest `rect_key`).
-
-    Expanding search: at radius R every rectangle within distance R of a point shares a bin of size R with the
-    point's search box, so the best candidate found at distance <= R is the true nearest. Points without such a
-    candidate try again with R four times larger (with bins of the new size, so each point probes at most 3 x 3
-    bins). Rounds stop once R exceeds `extent` (the diameter of points and rectangles together), where every
-    rectangle is a candidate. Each round is one binned join; the loop only counts the unresolved points.
-    """
-    rect_cols = [rect_key, *RECT_COLS]
-    rects = rects.select(*rect_cols)
-    pending = points.select(*point_key, x, y)
-    found = None
-    radius = max(start_radius, 1.0)
-    while True:
-        size = radius
-        last_round = radius >= extent
-        probe = pending.withColumns({
-            "_bx": F.sequence(F.floor((F.col(x) - radius) / size).cast("long"), F.floor((F.col(x) + radius) / size).cast("long")),
-            "_by": F.sequence(F.floor((F.col(y) - radius) / size).cast("long"), F.floor((F.col(y) + radius) / size).cast("long")),
-        }).withColumn("bx", F.explode("_bx")).withColumn("by", F.explode("_by")).drop("_bx", "_by")
-        rb = explode_bins(rects, size, "xmin", "ymin", "xmax", "ymax", closed=True)
-        cand = probe.join(rb, ["bx", "by"]).withColumn(
-            "_d", G.point_rect_distance(F.col(x), F.col(y), F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"))
-        )
-        best = cand.groupBy(*point_key).agg(F.min(F.struct("_d", rect_key)).alias("_best"))
-        ok = best.where(F.lit(True) if last_round else (F.col("_best._d") <= radius)).select(
-            *point_key, F.col(f"_best.{rect_key}").alias(rect_key), F.col("_best._d").alias("distance"))
-        found = ok if found is None else found.unionByName(ok)
-        if last_round:
-            break
-        pending = pending.join(ok.select(*point_key), point_key, "left_anti")
-        if pending.isEmpty():
-            break
-        radius *= 4.0
-    return found
-
-
 def filter_grid(cells: DataFrame, include: list[int] | None = None) -> DataFrame:
     """Cells of the territory: home country (pays = 1), coastal or border nature, or listed extra ids.
 

@@ -37,7 +37,7 @@ def write_table(df: DataFrame, path: str, by_year: bool = False) -> DataFrame:
         writer = writer.partitionBy("year")
     writer.parquet(path)
     back = df.sparkSession.read.schema(out.schema).parquet(path)  # an empty table by year has no file to tell its schema
-    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return back.select(*schema.names)
 
 
 def clean_weather_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 GEOMETRY = T.ArrayType(T.ArrayType(T.ArrayType(T.StructType([
@@ -17,6 +16,10 @@ RAW_WEATHER_COLUMNS = [
 ]
 RAW_WEATHER_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_WEATHER_COLUMNS])
 
+BOUNDARIES = T.StructType([
+    T.StructField("insee_com", T.StringType()), T.StructField("nom", T.StringType()), T.StructField("geom", GEOMETRY),
+])
+
 SCHEMAS = {
     "weather_grid_raw": RAW_WEATHER_SCHEMA,
     "grid_points": T.StructType([
@@ -32,9 +35,12 @@ SCHEMAS = {
         T.StructField("code_dept", T.StringType()), T.StructField("code_reg", T.StringType()),
         T.StructField("nature", T.StringType()), T.StructField("geom", GEOMETRY),
     ]),
-    "municipalities": T.StructType([
-        T.StructField("insee_com", T.StringType()), T.StructField("nom", T.StringType()),
-        T.StructField("geom", GEOMETRY),
+    "municipalities": BOUNDARIES,
+    "municipalities_revised": BOUNDARIES,
+    "area_series": T.StructType([
+        T.StructField("pmsi23_code", T.StringType()), T.StructField("date", T.DateType()),
+        *[T.StructField(c, T.DoubleType()) for c in ("temp_mean", "temp_max", "temp_min", "wind", "hum")],
+        T.StructField("ptot", T.LongType()),
     ]),
     "pop_squares": T.StructType([
         T.StructField("id_inspire", T.StringType()), T.StructField("ind_c", T.DoubleType()),
@@ -83,6 +89,19 @@ class Layers:
         return read_table(self.spark, self.data_dir, name)
 
 
-def read_year(spark: SparkSession, path: str, year: int) -> DataFrame:
-    """One year of a table written partitioned by `year` (only that partition's files are listed and read)."""
-    return spark.read.parquet(path).where(F.col("year") == year)
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder is stored at `path`, in any store that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def read_year(spark: SparkSession, path: str, year: int, schema: T.StructType) -> DataFrame:
+    """One year of a table of this schema that was written partitioned by `year`.
+
+    Only that year's folder is listed and read, so changed or damaged files of other years do no harm. A year that the table
+    lacks gives no rows.
+    """
+    folder = f"{path.rstrip('/')}/year={int(year)}"
+    if not exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
