@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from thermogrid.functions.values import col_of, dept_of, flag, pad_dept
 from thermogrid.operators import episodes as E
 from thermogrid.operators.joins import broadcast_derived, broadcast_if_small
+from thermogrid.operators.quantiles import exact_quantiles
 
 # Percentile levels of the percentile definitions, and the column suffix naming each one.
 PERCENTILES = {"90p": 0.90, "95p": 0.95, "97_5p": 0.975, "99_5p": 0.995}
@@ -98,16 +99,13 @@ def dept_percentiles(series: DataFrame, code: str = "pmsi23_code", value: str =
                      approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Percentiles of `value` per department (first two characters of the code), pooled over all rows.
 
-    Exact form: linear interpolation between order statistics at position (n-1)p. Approximate form: a
-    quantile sketch with relative rank error 1/accuracy, for departments too large for exact percentiles.
+    Exact form: linear interpolation between order statistics at position (n-1)p; no task holds a department. Approximate
+    form: a quantile sketch with relative rank error 1/accuracy, in a single aggregation.
     """
-    probs = list(PERCENTILES.values())
-    v = F.col(value)
-    if approx:
-        agg = F.percentile_approx(v, probs, accuracy)
-    else:
-        agg = F.percentile(v, F.array(*[F.lit(p) for p in probs]))
-    res = series.withColumn("dpt", dept_of(code)).groupBy("dpt").agg(agg.alias("_p"))
+    rows = series.select(dept_of(code).alias("dpt"), value)
+    if not approx:
+        return exact_quantiles(rows, ["dpt"], value, {PCTL_COLUMNS[s]: p for s, p in PERCENTILES.items()})
+    res = rows.groupBy("dpt").agg(F.percentile_approx(value, list(PERCENTILES.values()), accuracy).alias("_p"))
     return res.select("dpt", *[F.get("_p", i).alias(name) for i, name in enumerate(PCTL_COLUMNS.values())])
 
 

@@ -23,9 +23,14 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probabilitie
     Linear interpolation between the order statistics around position (n-1)p, counting from 0. NULL values are left out. Equals Spark's
     `percentile`. NULL is a key like any other.
     """
-    keys = list(keys)
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_count"))
+    return quantiles_of_counts(counts, keys, value, "_count", probabilities, ranges)
+
+
+def quantiles_of_counts(counted: DataFrame, keys: Sequence[str], value: str, n: str, probabilities: dict[str, float], ranges: int = RANGES) -> DataFrame:
+    """As `exact_quantiles`, of rows given once for each key and value with the number `n` of their occurrences."""
     group = F.struct(*keys).alias("_group")
-    counts = df.where(F.col(value).isNotNull()).groupBy(group, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counted.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"), F.col(n).alias("_n"))
     cuts = counts.groupBy("_group").agg(F.percentile_approx("_v", [i / ranges for i in range(1, ranges)], 10 * ranges).alias("_cuts"))
     ranged = counts.join(broadcast_if_small(cuts), "_group").select(
         "_group", "_v", "_n", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_range"))
@@ -47,4 +52,4 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probabilitie
     found = hit.groupBy("_group", "name", "_at").agg(F.when(low == high, low).otherwise(between).alias("quantile"))
     columns = [F.max(F.when(F.col("name") == name, F.col("quantile"))).alias(name) for name in probabilities]
     known = found.groupBy("_group").agg(*columns)
-    return df.select(group).distinct().join(known, "_group", "left").select("_group.*", *probabilities)
+    return counted.select(group).distinct().join(known, "_group", "left").select("_group.*", *probabilities)

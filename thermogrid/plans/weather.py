@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from thermogrid.functions.values import parse_decimal_comma, parse_number, parse_yyyymmdd
 from thermogrid.operators.joins import broadcast_if_small
+from thermogrid.operators.quantiles import quantiles_of_counts
+from thermogrid.session import materialize
 from thermogrid.sources.tables import Layers
 
 VALUE_COLUMNS = {"t_q": "T_Q", "tinf_h_q": "TINF_H_Q", "tsup_h_q": "TSUP_H_Q", "ff_q": "FF_Q", "hu_q": "HU_Q"}
@@ -138,22 +140,14 @@ def weather_summary_stats(clean: DataFrame) -> DataFrame:
             F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("value")) for c in VALUE_COLUMNS
         ])).alias("v")
     ).select("v.variable", "v.value")
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (
-        stacked.groupBy("variable")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(F.col("value").isNull()).alias("n_null"),
-            F.min("value").alias("min"),
-            q.alias("_q"),
-            F.avg("value").alias("mean"),
-            F.max("value").alias("max"),
-        )
-        .select(
-            "variable", "n_rows", "n_null", "min",
-            F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"), "mean", F.get("_q", 2).alias("q3"), "max",
-        )
-    )
+    counted = materialize(stacked.groupBy("variable", "value").agg(F.count(F.lit(1)).alias("n")))
+    quartiles = quantiles_of_counts(counted, ["variable"], "value", "n", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    value, n = F.col("value"), F.col("n")
+    known = F.sum(F.when(value.isNotNull(), n))
+    summary = counted.groupBy("variable").agg(
+        F.sum(n).alias("n_rows"), F.coalesce(F.sum(F.when(value.isNull(), n)), F.lit(0)).alias("n_null"),
+        F.min(value).alias("min"), F.try_divide(F.sum(value * n), known).alias("mean"), F.max(value).alias("max"))
+    return summary.join(quartiles, "variable", "left").select("variable", "n_rows", "n_null", "min", "q1", "median", "mean", "q3", "max")
 
 
 def reconcile_grid_coords(grid_points: DataFrame, grid_points_ext: DataFrame) -> DataFrame:
