@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from math import comb
 
 import pytest
@@ -56,6 +57,14 @@ def test_cutoffs_stop_at_the_first_unproven_one():
     assert quality_rules.proven_cutoffs({("en", "symbols"): [0, 0]}, {"en": 100}) == {}
 
 
+def test_a_proven_cutoff_rejects_what_the_limits_pass(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(25)) for i in range(400)]
+    texts.append(" ".join(f"#{j}" for j in range(25)))
+    docs = spark.createDataFrame([(i, t, "fr") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    rows = {r.doc_id: r for r in quality_rules.judge(docs, spark.range(400).selectExpr("id as doc_id", "1 as quality")).collect()}
+    assert not rows[400].base_failed and not rows[400].kept and all(rows[i].kept for i in range(400))
+
+
 def test_quality_verdicts(spark):
     clean = " ".join(f"word{i}" for i in range(40))
     texts = [None, "", clean, "many words " * 40, clean + "\n" + clean, "#" * 30_000] + [f"{clean} {i}" for i in range(3)]
@@ -121,6 +130,28 @@ def test_long_runs_are_searched_once(spark):
     assert [r.n_email for r in rows] == [0, 0, 1]
 
 
+def test_secrets_are_found_and_masked(spark):
+    # Secrets are made up for the test.
+    texts = [f'set token = "{i}a{i}b4c{i}d5e" now' for i in range(6)] + ["the token | 9f8e7d6c5b4a3210 | is old", "token = unknown", "API_KEY:'k3y-0f-sorts' x", "a tokenizer: 12345678"]
+    rows = {r.doc_id: r for r in personal_data.personal_data_report(frame(spark, texts)).collect()}
+    assert [rows[i].spans for i in (0, 6, 7, 8, 9)] == ["secret:13:23", "secret:12:28", "", "secret:9:21", ""]
+    assert rows[0].n_card == 0 and rows[0].base_sha256 == hashlib.sha256(b"").hexdigest()
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(frame(spark, texts)).collect()}
+    assert masked[0] == 'set token = "[secret]" now' and masked[6] == "the token | [secret] | is old"
+
+
+def test_time_follows_the_number_of_identifiers(spark):
+    # Addresses and numbers are made up for the test.
+    def seconds(n):
+        docs = frame(spark, [" ".join(f"user{i}@example.org has 55{i:06} and" for i in range(n))])
+        start = time.monotonic()
+        assert personal_data.mentions(docs).selectExpr("size(_base) as a", "size(_other) as b").first() == (n, n)
+        return time.monotonic() - start
+
+    seconds(10)
+    assert seconds(40_000) < 8 * (seconds(10_000) + 0.5)
+
+
 def test_contexts_reveal_further_identifiers(spark):
     # Numbers are made up for the test.
     known = [f"please phone +1 555 01{i:02d} 234 today" for i in range(8)]

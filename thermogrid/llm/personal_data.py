@@ -1,7 +1,7 @@
 """Find personal data: by format, and by the words around it.
 
-E-mail addresses, IP addresses, card and phone numbers have a format. Other identifiers (a customer number, a phone number written another way)
-are known by their context. Those contexts are learned from the corpus: the words beside formatted finds are candidate patterns, patterns and
+E-mail addresses, IP addresses, card and phone numbers have a format, and secrets are assigned to a word such as "token". Other identifiers (a customer
+number, a phone number written another way) are known by their context. Those contexts are learned from the corpus: the words beside formatted finds are candidate patterns, patterns and
 identifiers score each other in rounds, and patterns that nearly always stand beside personal data mark further identifiers.
 
 All steps are DataFrame functions, and each text is handled whole. Patterns are a table like any other, so their number may grow with the corpus.
@@ -9,13 +9,19 @@ All steps are DataFrame functions, and each text is handled whole. Patterns are
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermogrid.functions.geometry import let
 from thermogrid.llm.storage import stored
 from thermogrid.operators.joins import broadcast_if_small
 
-KINDS = ["email", "ip", "card", "phone"]
+KINDS = ["email", "ip", "card", "phone", "secret"]
+# The first ones are counted in reports.
+COUNTED = 4
 # A find starts where the character before could not be part of it, or where the last find ended: each run of characters is tried once.
 FORMATS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -23,15 +29,22 @@ FORMATS = {
     # 16 to 19 digits and no more, single blanks or hyphens between them.
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    # The secret itself is what follows the sign; it has a digit.
+    "secret": r"(?<![A-Za-z])(?i:token|secret|password|passwd|api[ _-]?key)\s{0,3}[:=]\s{0,3}[\"']?((?=[^\s\"'0-9]*+[0-9])[^\s\"']{8,}+)",
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Anything else with four digits or more may be an identifier.
 IDENTIFIER = r"(?<!\S)(?:[^\s0-9]*+[0-9]){4}\S*+"
+# Any format or identifier, the earliest first, so that no part of a formatted find counts as another identifier.
+ANYTHING = "|".join([FORMATS["secret"], *[FORMATS[kind] for kind in KINDS[:COUNTED]], IDENTIFIER])
+# Characters on either side that the words around a find are taken from.
 CONTEXT = 60
 
 # A pattern needs so many different identifiers, and so many of its occurrences must stand beside personal data.
 SUPPORT, CONFIDENCE, ROUNDS = 3, 0.5, 4
-_MENTION = "struct<kind:int,start:int,end:int,value:string>"
+_MENTION = "struct<kind:int,start:int,end:int,value:string,part_before:boolean,part_after:boolean,before:string,after:string>"
+# Finds whose places are added up at a time; the work for a text then follows its length.
+BLOCK = 256
 
 
 def _luhn(value: Column) -> Column:
@@ -47,56 +60,80 @@ VALID = {
 }
 
 
-def _finds(text: Column, kind: int, pattern: str) -> Column:
-    """Array of mentions; start and end count characters from 0. The text between finds gives their places."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.zip_with(F.split(text, pattern, -1), values, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_MENTION}>").alias("found"))
+def _running_totals(sizes: Column) -> Column:
+    """Sum of each entry of an array of numbers and all before it; blocks are added up first, so that no long array is copied for each entry."""
+    empty = lambda kind: F.struct(F.lit(0).alias("total"), F.array().cast(kind).alias("ends"))
+
+    def within(start: Column, all_sizes: Column) -> Column:
+        return F.aggregate(F.slice(all_sizes, start, BLOCK), empty("array<int>"), lambda done, n: F.struct(
+            (done["total"] + n).alias("total"), F.concat(done["ends"], F.array(done["total"] + n)).alias("ends")))
+
+    def together(done: Column, block: Column) -> Column:
+        moved = F.transform(block["ends"], lambda end: end + done["total"])
+        return F.struct((done["total"] + block["total"]).alias("total"), F.concat(done["ends"], F.array(moved)).alias("ends"))
+
+    blocks = let(sizes, lambda held: F.transform(F.sequence(F.lit(1), F.size(held), F.lit(BLOCK)), lambda start: within(start, held)))
+    return F.flatten(F.aggregate(blocks, empty("array<array<int>>"), together, lambda done: done["ends"]))
+
+
+def _finds(text: Column, kind: int, pattern: str, group: int = 0) -> Column:
+    """Array of mentions; start and end count characters from 0. A `group` must end where its match ends.
 
-    def add(done: Column, x: Column) -> Column:
-        at = done["at"] + x["gap"]
-        mention = F.struct(F.lit(kind).alias("kind"), at.alias("start"), (at + F.length(x["value"])).alias("end"), x["value"].alias("value")).cast(_MENTION)
-        return F.struct((at + F.length(x["value"])).alias("at"), F.concat(done["found"], F.array(mention)).alias("found"))
+    Places and the words around a find come from the text between the finds. `part_before` and `part_after` tell whether such a word is joined
+    to the find, as in "tel:+1 555 0100"; signs that stand alone are passed over.
+    """
+    none = F.array().cast(f"array<{_MENTION}>")
+    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
+                     F.split(text, pattern, -1).alias("gap"))
+    sizes = lambda f: F.transform(f["whole"], lambda w, i: F.length(w) + F.length(F.get(f["gap"], i)))
+
+    def mention(f: Column, ends: Column, value: Column, i: Column) -> Column:
+        end, whole = F.get(ends, i), F.get(f["whole"], i)
+        lead = F.substring(whole, F.lit(1), F.length(whole) - F.length(value))
+        last = F.when(i > 0, F.get(f["whole"], i - 1)).otherwise("")
+        before = F.right(F.concat(last, F.get(f["gap"], i), lead), F.lit(CONTEXT))
+        after = F.left(F.concat(F.get(f["gap"], i + 1), F.coalesce(F.get(f["whole"], i + 1), F.lit(""))), F.lit(CONTEXT))
+        return let(F.struct(before.alias("before"), after.alias("after")), lambda near: F.struct(
+            F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"),
+            near["before"].rlike(r"[\p{L}\p{N}]\S*$").alias("part_before"), near["after"].rlike(r"^\S*[\p{L}\p{N}]").alias("part_after"),
+            let(F.reverse(F.split(near["before"], r"\s+")), lambda words: _bare(F.coalesce(F.get(F.filter(words, _spoken), 0), F.lit("")))).alias("before"),
+            _bare(F.coalesce(F.get(F.filter(F.split(near["after"], r"\s+"), _spoken), 0), F.lit(""))).alias("after")))
+
+    placed = lambda f: let(_running_totals(sizes(f)), lambda ends: F.transform(f["value"], lambda value, i: mention(f, ends, value, i)))
+    return let(found, lambda f: F.when(F.size(f["whole"]) == 0, none).otherwise(placed(f).cast(f"array<{_MENTION}>")))
 
-    return F.aggregate(F.filter(gaps, lambda x: x["value"].isNotNull()), start, add, lambda done: done["found"])
+
+def _valid(kind: str, value: Column) -> Column:
+    return VALID[kind](value) if kind in VALID else F.lit(True)
 
 
 def formatted(text: Column) -> Column:
     """Mentions of all formats, by kind, then place; null for a null text."""
-    def valid(i: int, kind: str) -> Column:
-        found = _finds(text, i, FORMATS[kind])
-        return F.filter(found, lambda m: VALID[kind](m["value"])) if kind in VALID else found
-
-    return F.concat(*[valid(i, kind) for i, kind in enumerate(KINDS)])
+    return F.concat(*[F.filter(_finds(text, i, FORMATS[kind], int(kind == "secret")), lambda m: _valid(kind, m["value"])) for i, kind in enumerate(KINDS)])
 
 
 def _bare(word: Column) -> Column:
     return F.regexp_replace(F.lower(word), r"[^\p{L}\p{N}]+", "")
 
 
-def _with_context(text: Column, mentions: Column) -> Column:
-    """`mentions` with the words before and after them, and whether each is only part of what stands between blanks, as in "tel:+1 555 0100"."""
-    def placed(m: Column) -> Column:
-        before = F.substring(text, F.greatest(F.lit(1), m["start"] - CONTEXT + 1), F.least(F.lit(CONTEXT), m["start"]))
-        after = F.substring(text, m["end"] + 1, F.lit(CONTEXT))
-        part_before = before.rlike(r"\S$") | ((m["start"] > CONTEXT) & before.rlike(r"^\S+\s*$"))
-        part_after = after.rlike(r"^\S(?:\S|\s*$)") | ((F.length(text) > m["end"] + CONTEXT) & after.rlike(r"^\S?\s*\S+$"))
-        return F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
-                        part_before.alias("part_before"), part_after.alias("part_after"),
-                        _bare(F.regexp_extract(before, r"(\S++)\s*+$", 1)).alias("before"), _bare(F.regexp_extract(after, r"^\S?\s*+(\S++)", 1)).alias("after"))
+def _spoken(word: Column) -> Column:
+    return word.rlike(r"[\p{L}\p{N}]")
+
 
-    return F.transform(mentions, placed)
+def _other_identifier(value: Column) -> Column:
+    """Whether a find of ANYTHING is one word with four digits that holds no valid personal data."""
+    known = reduce(or_, [value.rlike(FORMATS[kind]) & _valid(kind, value) for kind in KINDS])
+    return value.rlike(rf"^{IDENTIFIER}$") & ~known
 
 
 def mentions(docs: DataFrame) -> DataFrame:
     """`docs` with `_base` (formatted mentions) and `_other` (further identifiers, kind -1), both with the words around them, and `_key`, equal
     for equal texts."""
     text = F.coalesce("text", F.lit(""))
+    none = F.array().cast(f"array<{_MENTION}>")
     # Most texts have no digit and no address at all.
-    found = docs.withColumn("_base", F.when(text.rlike("[0-9@]"), formatted(text)).otherwise(F.array().cast(f"array<{_MENTION}>")))
-    free = lambda m: ~F.exists("_base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-    found = found.withColumn("_other", F.when(text.rlike("[0-9]"), F.filter(_finds(text, -1, IDENTIFIER), free)).otherwise(F.array().cast(f"array<{_MENTION}>")))
-    found = found.withColumn("_base", _with_context(text, F.col("_base"))).withColumn("_other", _with_context(text, F.col("_other")))
+    found = docs.withColumn("_base", F.when(text.rlike("[0-9@]"), formatted(text)).otherwise(none))
+    found = found.withColumn("_other", F.when(text.rlike("[0-9]"), F.filter(_finds(text, -1, ANYTHING), lambda m: _other_identifier(m["value"]))).otherwise(none))
     return found.withColumn("_key", F.sha2(text, 256))
 
 
@@ -153,13 +190,13 @@ def _written(spans: Column) -> Column:
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:
-    """Per document: how many mentions of each format, a SHA-256 of their spans, and all spans as kind:start:end. A null text has none."""
+    """Per document: how many mentions of each format but secrets, a SHA-256 of their spans, and all spans as kind:start:end. A null text has none."""
     docs = docs.select("doc_id", "text")
     found = stored(mentions(docs).drop("text"), "identifiers")
     spans = with_spans(found, discovered(found, learn_patterns(docs, found)))
     kinds = F.transform("_base", lambda m: m["kind"])
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
-    return spans.select("doc_id", *counts, F.sha2(_written(F.col("_base")), 256).alias("base_sha256"), _written(F.col("_spans")).alias("spans"))
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS[:COUNTED])]
+    return spans.select("doc_id", *counts, F.sha2(_written(F.filter("_base", lambda m: m["kind"] < COUNTED)), 256).alias("base_sha256"), _written(F.col("_spans")).alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:

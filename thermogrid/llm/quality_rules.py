@@ -37,10 +37,12 @@ RULES = {
     "capitals": ("n_capitals", "word_chars", _SHARES),
     "long_words": ("word_chars", "n_words", [60.0, 40.0, 30.0, 25.0, 20.0, 16.0, 14.0, 12.0, 10.0]),
 }
-# A good document may be rejected by one rule at most this often ...
-FALSE_REJECTION = 0.005
-# ... and all such statements together fail with at most this probability.
+# It is proven that one rule rejects good documents less often than this, which takes about 300 labelled good texts in a stratum. All such
+# statements together fail with at most the probability ERROR_LEVEL.
+FALSE_REJECTION = 0.02
 ERROR_LEVEL = 0.05
+# Where there are more labels than the proof needs, a cutoff also has to reject no more of them than this share.
+SEEN_REJECTION = 0.005
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
 _CAPITALS = bytes(range(65, 91))
@@ -111,7 +113,7 @@ def proven_cutoffs(rejected: dict[tuple[str, str], list[int]], good: dict[str, i
     found = {}
     for (stratum, rule), counts in rejected.items():
         for cutoff, k in zip(RULES[rule][2], counts):
-            if binomial_below(k, good[stratum], share) > level / (len(RULES) * len(good)):
+            if k > SEEN_REJECTION * good[stratum] or binomial_below(k, good[stratum], share) > level / (len(RULES) * len(good)):
                 break
             found[stratum, rule] = cutoff
     return found
