@@ -25,17 +25,18 @@ def _folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}" if out_dir else new_run_folder(spark, name)
 
 
-def write_table(df: DataFrame, path: str, by_year: bool = False) -> DataFrame:
+def write_table(df: DataFrame, path: str, by_year: bool = False, mode: str = "overwrite") -> DataFrame:
     """Write `df` as Parquet (by_year: partitioned by the year of `date`, or by its `year` column) and read it
-    back with the same columns and types."""
+    back with the same columns and types. By year, rows are dealt to tasks by year first, with large years split,
+    so that the number of files follows the data and not tasks times years."""
     schema = df.schema
     out = df
     if by_year and "year" not in df.columns:
         out = df.withColumn("year", F.year("date"))
-    writer = out.write.mode("overwrite")
     if by_year:
-        writer = writer.partitionBy("year")
-    writer.parquet(path)
+        out.hint("rebalance", "year").write.mode(mode).partitionBy("year").parquet(path)
+    else:
+        out.write.mode(mode).parquet(path)
     back = df.sparkSession.read.schema(out.schema).parquet(path)  # an empty table by year has no file to tell its schema
     return back.select(*schema.names)
 
@@ -102,12 +103,16 @@ def _assignments(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
 
 
 def centroid_daily_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Municipal daily values at the population centroid cell, partitioned by year."""
+    """Municipal daily values at the population centroid cell, partitioned by year.
+
+    The rows of cells with weather are written to their final place at once; the few municipalities whose cell has none are found from
+    that table and added to it.
+    """
     folder = _folder(spark, out_dir, "centroid_daily")
     t = Layers(spark, data_dir)
-    clean = W.clean_weather(t.weather_grid_raw, t.grid_points)
-    daily = A.centroid_daily(_assignments(spark, data_dir, folder), clean)
-    return write_table(daily, f"{folder}/municipal_daily", by_year=True)
+    assigned, path = _assignments(spark, data_dir, folder), f"{folder}/municipal_daily"
+    matched = write_table(A.centroid_daily_matched(assigned, W.clean_weather(t.weather_grid_raw, t.grid_points)), path, by_year=True)
+    return write_table(A.centroid_daily_unmatched(assigned, matched), path, by_year=True, mode="append")
 
 
 def area_daily_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC dates, adaptive execution (runtime re-planning, skew-join splitting,
 # partition coalescing) and Arrow transfer for the few pandas steps.
@@ -69,14 +70,15 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def input_version(spark: SparkSession, *tables) -> str:
+def input_version(spark: SparkSession, *tables: DataFrame) -> str:
     """Identifies the stored state of input tables by the names, sizes and change times of their files.
 
-    Work derived from inputs is kept with this value and reused only while it is the same.
+    Work derived from inputs is kept with this value and reused only while it is the same. Spark gathers it from the tables' file metadata, so
+    the driver asks for no file itself, however many there are.
     """
-    jvm, conf, seen = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), []
-    for name in sorted({f for t in tables for f in t.inputFiles()}):
-        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
-        status = path.getFileSystem(conf).getFileStatus(path)
-        seen.append(f"{name} {status.getLen()} {status.getModificationTime()}")
-    return hashlib.sha256("\n".join(seen).encode()).hexdigest()
+    states = []
+    for table in tables:
+        files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        state = F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))
+        states.append(files.agg(F.count(F.lit(1)), state).first())
+    return hashlib.sha256(repr([tuple(s) for s in states]).encode()).hexdigest()
