@@ -19,6 +19,7 @@ CASES = {
     "grid_heatwaves": (HW.grid_heatwave_sacs_query, lambda: composed("grid_cell_heatwaves", "clean_weather")),
     "area_perimeter": (L.polygon_area_query, lambda: statement("municipal_area_perimeter")),
     "layer_box": (L.bbox_filter_query, lambda: statement("municipalities_in_box")),
+    "filled_weather": (W.fill_missing_weather_query, lambda: composed("weather_filled_from_neighbours", "clean_weather")),
     "alert_thresholds": (R.alert_thresholds_query, lambda: statement("heat_alert_thresholds")),
     "department_means": (R.weighted_mean_strict_query, lambda: statement("department_daily_means")),
     "flag_runs": (R.run_lengths_query, lambda: statement("heat_flag_runs")),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermogrid.functions.values import parse_decimal_comma, parse_number, parse_yyyymmdd
+from thermogrid.operators.filling import fill_from_neighbours
 from thermogrid.operators.joins import broadcast_if_small
 from thermogrid.operators.quantiles import quantiles_of_counts
 from thermogrid.session import materialize
@@ -183,6 +184,11 @@ def clean_weather_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_weather(t.weather_grid_raw, t.grid_points)
 
 
+def fill_missing_weather_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean weather with a row for every grid point and date, unknown values filled from neighbouring points."""
+    return fill_from_neighbours(clean_weather_query(spark, data_dir), list(VALUE_COLUMNS))
+
+
 def quarantine_weather_query(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Layers(spark, data_dir)
     return quarantine_weather(t.weather_grid_raw, t.grid_points)
