@@ -7,7 +7,9 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from thermogrid.llm import lattice_scores, metric_tree, piece_encoding, shingle_join
@@ -146,7 +148,6 @@ def test_word_probabilities_sum_to_at_most_one(spark):
 
 
 def test_pieces_follow_the_merges_and_decode(spark):
-    from sentencepiece import SentencePieceProcessor
 
     model = tokenizer_bytes("piece_bpe_32k.model")
     codec, processor = piece_encoding.PieceCodec(model), SentencePieceProcessor(model_proto=model)
@@ -157,9 +158,22 @@ def test_pieces_follow_the_merges_and_decode(spark):
         while pairs := [(-known[a + b][0], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in known]:
             at = min(pairs)[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        assert codec.encode(text) == [known[x][1] for x in parts]
+        assert list(codec.encode(text)) == [known[x][1] for x in parts]
     texts = [None, "", " ", "  two  blanks \n\n x", "naïve 日本 😀x", "z" * 20_000, "the the"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     encoded = piece_encoding.encode_documents(docs, "piece_bpe_32k.model")
     assert all(r.round_trip and r.n_pieces == len(r.ids) for r in encoded.collect())
     assert {r.doc_id: r.text for r in piece_encoding.decode_documents(encoded, "piece_bpe_32k.model").collect()} == {i: t or "" for i, t in enumerate(texts)}
+
+
+def test_piece_ids_equal_the_library(small_dir, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "REMEMBERED", 50)
+    model = tokenizer_bytes("piece_bpe_32k.model")
+    codec, library = piece_encoding.PieceCodec(model), SentencePieceProcessor(model_proto=model)
+    texts = [r[0] or "" for r in pq.read_table(f"{small_dir}/documents.parquet", columns=["text"]).to_pandas().itertuples(index=False)]
+    rng = random.Random(2)
+    parts = [" ", "  ", "▁", "a", "th", "er", "ing", "the", "\n", "\t", "\0", "é", "日", "😀", "0", "'", "==", "--", "<s>", "<0x0A>"]
+    texts += ["".join(rng.choices(parts, k=rng.randrange(1, 40))) for _ in range(3000)]
+    texts += [c * n for c in " =a" for n in range(1, 80)]
+    for text in texts:
+        assert codec.encode(text).tolist() == library.encode(text), text[:100]

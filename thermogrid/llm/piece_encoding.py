@@ -1,25 +1,55 @@
 """SentencePiece encoding and decoding of whole texts.
 
-The pieces of a text come from the merges of the model: its characters are joined pair by pair, the pair with the best rank first. The
-ranks are no probabilities, so their sum over a segmentation says nothing. Characters that no piece covers are spelled as bytes.
+An Aho-Corasick automaton over all pieces finds, in one pass, every piece that ends at a position. Each position keeps one best last
+piece of the text before it. The scores of the model are merge ranks, no probabilities, so sums of them say nothing. What ranks a
+candidate is whether it may follow the piece kept at the place where it starts: it may if merging the text of the two, best rank
+first, gives exactly these two. Merges on either side of a boundary don't see each other until one crosses it, so what holds
+for all neighbours holds for the text, and one candidate qualifies at each position. Characters that no piece covers are spelled as bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterator
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from thermogrid.llm.storage import tokenizer_bytes
 
 BLANK = "▁"
+# Words and pairs of pieces whose results a worker remembers at once, and as many earlier ones.
+REMEMBERED = 200_000
+# Longer words are rarely seen twice, and would take much memory.
+LONGEST_REMEMBERED = 40
+
+
+class _Remembered(dict):
+    """Results of a function by its argument. When there are too many, those not asked for again are forgotten."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self.function, self.earlier = function, {}
+
+    def __missing__(self, key):
+        found = self.earlier.get(key)
+        if found is None:
+            found = self.function(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.earlier = dict(self)
+                self.clear()
+            self[key] = found
+        return found
 
 
 class PieceCodec:
-    """Encodes and decodes with the pieces and merges of a SentencePiece model file."""
+    """Encodes and decodes with the pieces of a SentencePiece model file that holds merge ranks and byte pieces."""
 
     def __init__(self, model: bytes):
         self.model = model
@@ -29,25 +59,68 @@ class PieceCodec:
         return {"model": self.model, "_processor": None}
 
     def _load(self) -> None:
-        from sentencepiece import SentencePieceProcessor
-
-        processor = SentencePieceProcessor(model_proto=self.model)
-        ids = range(processor.get_piece_size())
-        plain = [i for i in ids if not (processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i))]
-        self.decoded = {i: bytes([int(processor.id_to_piece(i)[3:5], 16)]) for i in ids if processor.is_byte(i)}
-        self.decoded |= {i: processor.id_to_piece(i).replace(BLANK, " ").encode() for i in plain}
-        self._processor = processor
-
-    def encode(self, text: str | None) -> list[int]:
+        model = SentencePieceProcessor(model_proto=self.model)
+        ids = range(model.get_piece_size())
+        self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
+        plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
+        self.pieces = {i: model.id_to_piece(i) for i in plain}
+        self.scores = {piece: model.get_score(i) for i, piece in self.pieces.items()}
+        self.decoded = {i: bytes([b]) for b, i in self.bytes.items()} | {i: p.replace(BLANK, " ").encode() for i, p in self.pieces.items()}
+        self.automaton = ahocorasick.Automaton()
+        for i, piece in self.pieces.items():
+            self.automaton.add_word(piece, (i, len(piece)))
+        self.automaton.make_automaton()
+        # No merge crosses a character that is in no piece, nor, as long as no piece has one, a blank after another character.
+        joined = any(re.search(f"[^{BLANK}]{BLANK}", p) for p in self.scores)
+        covered = re.escape("".join(sorted(set("".join(self.scores)) - {BLANK})))
+        self.words = re.compile(f"[{covered}{BLANK}]+|[^{covered}{BLANK}]+" if joined else f"{BLANK}*[{covered}]+|{BLANK}+|[^{covered}{BLANK}]+")
+        self.word_ids, self.may_follow = _Remembered(self._encode_word), _Remembered(self._may_follow)
+        self._processor = model
+
+    def merged(self, text: str) -> list[str]:
+        """Pieces of a short text by its merges: the neighbours whose joint piece has the best score first, then the leftmost ones."""
+        parts = list(text)
+        while True:
+            joint = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
+            if not joint:
+                return parts
+            _, at = min(joint)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+
+    def _may_follow(self, pair: tuple[int, int]) -> bool:
+        """Whether the second piece stays whole and apart after the first (-1: after nothing that merges)."""
+        parts = [self.pieces[i] for i in pair if i >= 0]
+        return self.merged("".join(parts)) == parts
+
+    def _encode_word(self, word: str) -> bytes:
+        last, start = [-1] * (len(word) + 1), [0] * (len(word) + 1)  # the last piece before each place, and where it starts
+        may_follow = self.may_follow
+        for end, (piece, length) in self.automaton.iter(word):
+            end += 1
+            if last[end] < 0 and may_follow[last[end - length], piece]:
+                last[end], start[end] = piece, end - length
+        ids, at = array("i"), len(word)
+        while at:
+            if last[at] >= 0:
+                ids.append(last[at])
+                at = start[at]
+            else:
+                at -= 1
+                ids.extend(self.bytes[b] for b in reversed(word[at].encode()))
+        ids.reverse()
+        return ids.tobytes()
+
+    def encode(self, text: str | None) -> np.ndarray:
         """Piece ids; none for a null or empty text."""
         if self._processor is None:
             self._load()
-        return self._processor.encode(text) if text else []
+        words = self.words.findall(self._processor.normalize(text)) if text else []
+        return np.frombuffer(b"".join(map(self.word_ids.__getitem__, words)), dtype=np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         if self._processor is None:
             self._load()
-        return b"".join(map(self.decoded.__getitem__, ids)).decode(errors="replace")[1:]
+        return b"".join(map(self.decoded.__getitem__, ids.tolist())).decode(errors="replace")[1:]
 
 
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
@@ -59,7 +132,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
         for texts in batches:
             ids = [codec.value.encode(t) for t in texts]
             same = [codec.value.decode(i) == (t or "") for i, t in zip(ids, texts)]
-            yield pd.DataFrame({"ids": [np.array(i, dtype=np.int32) for i in ids], "round_trip": same})
+            yield pd.DataFrame({"ids": ids, "round_trip": same})
 
     return docs.select("doc_id", encoded("text").alias("_e")).select("doc_id", F.size("_e.ids").cast("long").alias("n_pieces"), "_e.ids", "_e.round_trip")
 
