@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from thermogrid.operators import episodes as E
 from thermogrid.operators import heat as H
+from thermogrid.operators.events import events
 from thermogrid.operators.joins import broadcast_if_small
 from thermogrid.plans.mapping import area_series_query
 from thermogrid.plans.weather import clean_weather
+from thermogrid.session import store
 from thermogrid.sources.tables import Layers
 
 KEYS = ["pmsi23_code", "year"]
@@ -166,3 +168,13 @@ def grid_heatwave_sacs(clean: DataFrame, grid_points: DataFrame, sacs: DataFrame
 def grid_heatwave_sacs_query(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Layers(spark, data_dir)
     return grid_heatwave_sacs(clean_weather(t.weather_grid_raw, t.grid_points), t.grid_points, t.sacs_thresholds)
+
+
+def heat_events_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heatwaves followed through space and time: hot days of neighbouring grid points as one event with its extent, length and peak."""
+    t = Layers(spark, data_dir)
+    clean = clean_weather(t.weather_grid_raw, t.grid_points)
+    daily = store(clean.groupBy("num_maille", "date", "year").agg(*[F.avg(c).alias(c) for c in ("tinf_h_q", "tsup_h_q")]), "point-days")
+    hot = grid_heatwave_sacs(daily, t.grid_points, t.sacs_thresholds).where("hw_sacs = 1")
+    temps = daily.select("num_maille", "date", F.col("tsup_h_q").alias("temp"))
+    return events(hot.select("num_maille", "date").join(temps, ["num_maille", "date"]), t.grid_points)
