@@ -64,15 +64,15 @@ class PieceCodec:
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.pieces = {i: model.id_to_piece(i) for i in plain}
-        self.scores = {piece: model.get_score(i) for i, piece in self.pieces.items()}
+        self.ranks = {piece: -model.get_score(i) for i, piece in self.pieces.items()}
         self.decoded = {i: bytes([b]) for b, i in self.bytes.items()} | {i: p.replace(BLANK, " ").encode() for i, p in self.pieces.items()}
         self.automaton = ahocorasick.Automaton()
         for i, piece in self.pieces.items():
             self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         # No merge crosses a character that is in no piece, nor, as long as no piece has one, a blank after another character.
-        joined = any(re.search(f"[^{BLANK}]{BLANK}", p) for p in self.scores)
-        covered = re.escape("".join(sorted(set("".join(self.scores)) - {BLANK})))
+        joined = any(re.search(f"[^{BLANK}]{BLANK}", p) for p in self.ranks)
+        covered = re.escape("".join(sorted(set("".join(self.ranks)) - {BLANK})))
         self.words = re.compile(f"[{covered}{BLANK}]+|[^{covered}{BLANK}]+" if joined else f"{BLANK}*[{covered}]+|{BLANK}+|[^{covered}{BLANK}]+")
         self.word_ids, self.may_follow = _Remembered(self._encode_word), _Remembered(self._may_follow)
         self._processor = model
@@ -80,12 +80,14 @@ class PieceCodec:
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by its merges: the neighbours whose joint piece has the best score first, then the leftmost ones."""
         parts = list(text)
-        while True:
-            joint = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not joint:
-                return parts
-            _, at = min(joint)
+        ranks = [self.ranks.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < np.inf:
+            at = ranks.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(ranks))):
+                ranks[i] = self.ranks.get(parts[i] + parts[i + 1], np.inf)
+        return parts
 
     def _may_follow(self, pair: tuple[int, int]) -> bool:
         """Whether the second piece stays whole and apart after the first (-1: after nothing that merges)."""
