@@ -25,6 +25,7 @@ def shingle_set(text):
 @pytest.mark.parametrize("block", [3, 256])
 def test_groups_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(shingle_join, "BLOCK", block)
+    monkeypatch.setattr(shingle_join, "SKETCHED_BLOCK", block)
     rng = random.Random(5)
     texts = [None, "", " \n ", "one", "One", "one two", "one two three", "x " * 40]
     for length in (5, 12, 21, 35, 60, 130, 400):
@@ -63,6 +64,28 @@ def test_linked_sets_share_a_signature(percent):
     assert linked > 1000
 
 
+def test_unrelated_texts_with_common_signatures_form_no_cluster(spark, monkeypatch):
+    rng, clusters = random.Random(3), []
+    monkeypatch.setattr(shingle_join, "components", lambda edges: clusters.append(components(edges)) or clusters[-1])
+    notice = " ".join(f"notice{i}" for i in range(60))  # made up: a passage that all texts repeat
+    texts = [notice + " " + " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(60)) for _ in range(200)]
+    texts.append(texts[0] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = shingle_join.near_duplicate_groups(docs, 80, 5)
+    assert {r.doc_id for r in groups.where("doc_id != component_id").collect()} == {200}
+    assert clusters[0].count() == 2
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(1)
+    for size in (1, 40, 511, 513, 3000):
+        first = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        second = np.unique(np.concatenate((first[size // 9:], rng.integers(0, 1 << 63, size // 7, dtype=np.uint64))))
+        sketches = [shingle_join.sketch(s) for s in (first, second)]
+        folded = [shingle_join._folded(s, min(map(len, sketches))) for s in sketches]
+        assert np.bitwise_count(folded[0] ^ folded[1]).sum() <= len(np.setxor1d(first, second))
+
+
 def test_different_texts_stay_under_a_shared_or_missing_id(spark):
     a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
     rows = [(None, a), (None, b), (None, b), (None, ""), (None, None), (1, c), (5, c), (5, d), (5, d), (7, a), (8, ""), (8, "")]

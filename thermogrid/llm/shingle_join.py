@@ -6,13 +6,15 @@ hash of a set's part in each segment is indexed; sets that share one are candida
 segments would hold too few shingles to be telling, index few large segments with all their one-deletion neighbours instead; longer
 ones have some segments to spare and leave out their own smallest ones, which many unrelated sets would share.
 
-Sets with equal shingles are one node from the start. Candidates are gathered into clusters, and within a cluster the similarity
-of every pair is computed exactly from the texts. Large clusters are compared block by block in separate tasks.
+Sets with equal shingles are one node from the start. Many unrelated sets share a signature too, and gathered by that alone, most of a
+large corpus would be one cluster. So all pairs that share one are first compared by their sketches: a bit tells whether an even or an odd
+number of a set's shingles fall on its place, so that two sketches never differ in more bits than their sets in shingles. Only pairs
+that may still link are gathered into clusters, and within a cluster the similarity of every pair is computed exactly from the texts.
+Large groups and clusters are compared block by block in separate tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,8 +35,12 @@ TELLING = 6
 FEW = 4
 # Bits of the filter that keeps texts without a candidate from being moved, whatever their number: 2 MB for every task.
 FILTER_BITS = 1 << 24
-# Sets compared with each other in one task.
-BLOCK = 256
+# Sets compared with each other in one task: by their shingles, and by their sketches, which take about a fiftieth of the space.
+BLOCK, SKETCHED_BLOCK = 256, 4096
+# Sketches that a task gets at once, from as many groups as it takes.
+SKETCHES_AT_ONCE = 50_000
+# Bits of the smallest sketch.
+SKETCH_BITS = 512
 
 _M1, _M2, _M3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -115,23 +121,90 @@ def signatures(hashes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.unique(np.concatenate(found)).view(np.int64)
 
 
-def _digest(hashes: np.ndarray) -> bytes:
-    return xxhash.xxh3_128_digest(hashes.tobytes())
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles on each of at least as many bits as there are shingles, as 64-bit words; their number is a power of 2."""
+    bits = max(SKETCH_BITS, 1 << (len(hashes) - 1).bit_length()) if len(hashes) else SKETCH_BITS
+    odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.uint64)
 
 
-def indexed(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
-    """doc_id, n_shingles, digest (equal for equal sets) and signatures of every whole text."""
+def _folded(words: np.ndarray, length: int) -> np.ndarray:
+    """The sketch that the same set has with fewer bits."""
+    while len(words) > length:
+        words = words[:len(words) // 2] ^ words[len(words) // 2:]
+    return words
 
-    @F.pandas_udf("n_shingles long, digest binary, signatures array<long>")
-    def index(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            sets = [shingles(t, size) for t in texts]
-            yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "digest": [_digest(s) for s in sets],
-                                "signatures": [signatures(s, percent) for s in sets]})
+
+def _node(hashes: np.ndarray) -> int | None:
+    """A number for the set, equal for equal sets; None for the empty one."""
+    return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63) if len(hashes) else None
+
+
+def indexed(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
+    """doc_id, n_shingles, node (equal for equal sets, null for empty ones) and sketch of every whole text."""
+
+    @F.pandas_udf("n_shingles long, node long, sketch binary")
+    def index(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingles(t, size) for t in texts]
+        return pd.DataFrame({"n_shingles": [len(s) for s in sets], "node": pd.array([_node(s) for s in sets], dtype="Int64"),
+                             "sketch": [sketch(s).tobytes() for s in sets]})
 
     return docs.select("doc_id", index("text").alias("_s")).select("doc_id", "_s.*")
 
 
+def _sharing(docs: DataFrame, percent: int, size: int) -> DataFrame:
+    """members: the sorted nodes that share a signature, once for each such group of two or more."""
+
+    @F.pandas_udf("node long, signatures array<long>")
+    def sign(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingles(t, size) for t in texts]
+        return pd.DataFrame({"node": pd.array([_node(s) for s in sets], dtype="Int64"), "signatures": [signatures(s, percent) for s in sets]})
+
+    entries = docs.select(sign("text").alias("_s")).select("_s.node", F.explode("_s.signatures").alias("signature"))
+    first = F.first("node").over(Window.partitionBy("signature").orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
+    others = entries.select("signature", "node", first.alias("first")).where("node != first").groupBy("signature", "first").agg(F.collect_set("node").alias("others"))
+    return others.select(F.array_sort(F.concat(F.array("first"), "others")).alias("members")).distinct()
+
+
+def _near_groups(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Within each unit of `rows`, the sets that a chain of possible links joins to another, as edges (node, root)."""
+    rows = rows.sort_values("unit", ignore_index=True)
+    nodes, sizes, unit = (rows[c].to_numpy() for c in ("node", "n_shingles", "unit"))
+    words = [np.frombuffer(s, dtype=np.uint64) for s in rows["sketch"]]
+    cuts = np.flatnonzero(np.concatenate(([True], unit[1:] != unit[:-1], [True])))
+    found = []
+    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+        length = min(len(w) for w in words[start:end])
+        bits, n = np.stack([_folded(w, length) for w in words[start:end]]), sizes[start:end]
+        rest = np.arange(end - start)
+        while len(rest) > 1:
+            root, rest = rest[0], rest[1:]
+            front = [root]
+            while front and len(rest):
+                at = front.pop()
+                different = np.bitwise_count(bits[rest] ^ bits[at]).sum(axis=1, dtype=np.int64)
+                near = (100 + percent) * different <= (100 - percent) * (n[rest] + n[at])
+                near &= 100 * np.minimum(n[rest], n[at]) >= percent * np.maximum(n[rest], n[at])
+                front.extend(rest[near])
+                found.extend((nodes[start + i], nodes[start + root]) for i in rest[near])
+                rest = rest[~near]
+    return pd.DataFrame(found, columns=["node", "root"], dtype=np.int64).drop_duplicates()
+
+
+def _candidates(sharing: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges (node, root) that connect all pairs of a group whose sketches allow a link."""
+    groups = stored(sharing, "signature-groups")
+    blocks = F.ceil(F.size("members") / SKETCHED_BLOCK)
+    placed = groups.select(F.xxhash64("members").alias("group"), blocks.alias("blocks"), F.posexplode("members").alias("place", "node"))
+    block = F.pmod("place", "blocks")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: (other != block) | (F.col("blocks") == 1))
+    paired = placed.select("group", "node", block.alias("block"), F.explode(others).alias("other"))
+    units = paired.select("node", F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("unit"))
+    tasks = 1 + (groups.agg(F.sum(F.size("members") * blocks)).first()[0] or 0) // SKETCHES_AT_ONCE
+    sketched = units.join(sets.select("node", "n_shingles", "sketch"), "node").groupBy(F.pmod("unit", F.lit(tasks)))
+    return sketched.applyInPandas(lambda rows: _near_groups(rows, percent), "node long, root long")
+
+
 def _links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Square matrix of the pairs that link, from the exact sizes of all intersections."""
     sizes = np.array([len(s) for s in sets])
@@ -142,8 +215,9 @@ def _links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     common = np.zeros((len(sets), len(sets)), dtype=np.float64)
-    width = max(1, 4_000_000 // len(sets))
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = max(1, min(columns, 4_000_000 // len(sets)))
+    for start in range(0, columns, width):
         low, high = np.searchsorted(column, [start, start + width])
         part = np.zeros((len(sets), width), dtype=np.float32)
         part[owner[low:high], column[low:high] - start] = 1
@@ -167,9 +241,9 @@ def _linked_groups(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 
 def _possible(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows of `texts` whose node may be in `members`: all that are, and few others while members are fewer than the bits."""
-    place = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
-    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(node), {FILTER_BITS}) % 64 as int))")
+    """The rows of `texts` whose doc_id may be in `members`: all that are, and few others while members are fewer than the bits."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {FILTER_BITS}) % 64 as int))")
     words = members.groupBy(F.floor(place / 64).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     return texts.withColumn("_word", F.floor(place / 64)).join(F.broadcast(words), "_word").where(F.col("_bits").bitwiseAND(bit) != 0).select(*texts.columns)
 
@@ -180,30 +254,30 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, size: int = S
     Two documents link when their shingle sets have a Jaccard similarity of at least `percent`. No pair is lost: there is no cap on
     candidates. A null or blank text has an empty set and links with nothing. Rows with one doc_id are one document to the links.
     """
-    index = stored(indexed(docs, percent, size), "shingle-index")
-    nodes = index.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    # Two numbers a node, evenly spread: hashed, so that the signatures need no sorting.
-    distinct = index.join(nodes.select(F.col("node").alias("doc_id"), "digest").hint("shuffle_hash"), ["doc_id", "digest"], "left_semi")
-    entries = distinct.select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("node"))
-    first = F.first("node").over(Window.partitionBy("signature").orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
-    clusters = components(entries.select("node", first.alias("first")).where("node != first"))
+    index = stored(indexed(docs, size), "shingle-index")
+    sets = index.where("node is not null").groupBy("node").agg(F.min_by(F.struct("n_shingles", "sketch"), "doc_id").alias("_s"), F.min("doc_id").alias("doc_id"))
+    sets = sets.select("node", "doc_id", "_s.*")
+    clusters = components(_candidates(_sharing(docs, percent, size), sets, percent))
 
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = clusters.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    members = clusters.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).join(sets.select("node", "doc_id"), "node")
 
-    @F.pandas_udf("binary")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t, size).tobytes() for t in texts], dtype=object)
+    @F.pandas_udf("found long, shingles binary")
+    def hashed(texts: pd.Series) -> pd.DataFrame:
+        found = [shingles(t, size) for t in texts]
+        return pd.DataFrame({"found": pd.array([_node(s) for s in found], dtype="Int64"), "shingles": [s.tobytes() for s in found]})
 
-    texts = _possible(docs.select(F.col("doc_id").alias("node"), "text"), members).join(members, "node")
-    placed = texts.select("node", "component", "block", "blocks", hashed("text").alias("shingles")).where(F.length("shingles") > 0)
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    texts = _possible(docs.select("doc_id", "text"), members).join(members, "doc_id")
+    placed = texts.select("node", "component", "block", "blocks", hashed("text").alias("_s")).where("node = _s.found")
+    paired = placed.select("node", "component", "block", "_s.shingles", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
     groups = paired.groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     links = groups.applyInPandas(lambda rows: _linked_groups(rows, percent), "node long, root long")
 
-    joined = nodes.join(components(links), "node", "left")
-    return index.select("doc_id", "n_shingles", "digest").join(joined, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
+    first = F.first("node").over(Window.partitionBy("doc_id").orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
+    same_id = index.where("node is not null and doc_id is not null").select("node", first.alias("root")).where("node != root")
+    grouped = index.join(components(links.union(same_id)), "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))
+    least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
+    return grouped.join(least, "group", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def _with_row_keys(docs: DataFrame) -> DataFrame:
