@@ -6,6 +6,8 @@ against brute force); they are stored, and the Spark aggregates and the SQL then
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import assert_same_rows, duck
@@ -113,3 +115,11 @@ def test_municipal_regions(spark, stored, tmp_path):
     con = duck(data_dir)
     con.sql(f"CREATE VIEW overlay_daily AS SELECT * FROM read_parquet('{tmp_path / 'overlay_daily'}/*.parquet')")
     _check(A.attach_region(stored_daily, t.grid_cells), con.sql(statement("municipal_regions")))
+
+
+@pytest.mark.parametrize("query", [M.weighted_overlay_daily_query])
+def test_weather_is_dealt_by_municipal_day_before_it_is_summed(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    above_weights = re.split(r"Join \[num_maille", plan)[0]
+    assert above_weights != plan
+    assert re.findall(r"HashAggregate|Exchange hashpartitioning\(\w+", above_weights)[-1] == "Exchange hashpartitioning(insee_com"

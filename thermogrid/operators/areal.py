@@ -70,11 +70,19 @@ def overlay_weights(cells: DataFrame, municipalities: DataFrame, include: Sequen
     )
 
 
+def by_municipal_day(rows: DataFrame) -> DataFrame:
+    """`rows` dealt to tasks by municipality and day, to be aggregated there.
+
+    A cell's row counts for several municipalities, and a task that cleans weather holds few rows of one municipal day. Partial sums
+    there would be more than the rows they come from, and all in memory at once.
+    """
+    return rows.repartition("insee_com", "date")
+
+
 def weighted_overlay_daily(clean: DataFrame, weights: DataFrame) -> DataFrame:
     """Area-weighted municipal daily values from every clean row of the overlapping cells."""
     w = broadcast_derived(weights.select(F.col("maille").alias("num_maille"), "insee_com", "weight_fraction"))
-    joined = clean.select("num_maille", "date", *DAILY_VALUES.values()).join(w, "num_maille")
-    return joined.groupBy("insee_com", "date").agg(*[
+    return by_municipal_day(clean.select("num_maille", "date", *DAILY_VALUES.values()).join(w, "num_maille")).groupBy("insee_com", "date").agg(*[
         weighted_mean_skip_missing(src, "weight_fraction").alias(dst) for dst, src in DAILY_VALUES.items()
     ])
 
