@@ -117,7 +117,7 @@ def test_municipal_regions(spark, stored, tmp_path):
     _check(A.attach_region(stored_daily, t.grid_cells), con.sql(statement("municipal_regions")))
 
 
-@pytest.mark.parametrize("query", [M.weighted_overlay_daily_query, M.attach_region_query])
+@pytest.mark.parametrize("query", [M.weighted_overlay_daily_query, M.attach_region_query, M.area_daily_overlay_query])
 def test_weather_is_dealt_by_municipal_day_before_it_is_summed(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     above_weights = re.split(r"Join \[num_maille", plan)[0]

@@ -82,10 +82,13 @@ def area_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_daily_overlay_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Health-area daily values rolled up from the area-weighted municipal values (first mapping method)."""
+    """Health-area daily values rolled up from the area-weighted municipal values (first mapping method).
+
+    The municipal values are dealt out by day, so that all municipalities of an area are summed in one place.
+    """
     t = Layers(spark, data_dir)
     same = {c: c for c in A.DAILY_VALUES}
-    return A.area_daily(weighted_overlay_daily_query(spark, data_dir), t.commune_codes, t.commune_population, same)
+    return A.area_daily(weighted_overlay_daily_query(spark, data_dir).repartition("date"), t.commune_codes, t.commune_population, same)
 
 
 def area_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
