@@ -13,6 +13,7 @@ import pytest
 from conftest import assert_same_rows, duck
 from thermogrid.operators import areal as A
 from thermogrid.operators import diagnostics as D
+from thermogrid.plans import boundaries
 from thermogrid.plans import mapping as M
 from thermogrid.plans.sql import composed, statement
 from thermogrid.plans.weather import clean_weather
@@ -117,7 +118,7 @@ def test_municipal_regions(spark, stored, tmp_path):
     _check(A.attach_region(stored_daily, t.grid_cells), con.sql(statement("municipal_regions")))
 
 
-@pytest.mark.parametrize("query", [M.weighted_overlay_daily_query, M.attach_region_query, M.area_daily_overlay_query])
+@pytest.mark.parametrize("query", [M.weighted_overlay_daily_query, M.attach_region_query, M.area_daily_overlay_query, boundaries.boundary_update_impact_query])
 def test_weather_is_dealt_by_municipal_day_before_it_is_summed(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     above_weights = re.split(r"Join \[num_maille", plan)[0]

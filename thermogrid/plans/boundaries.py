@@ -46,7 +46,7 @@ def boundary_impact(old: DataFrame, new: DataFrame, cells: DataFrame, clean: Dat
 
     weight = lambda layer, side: A.overlay_weights(cells, layer, include, exclude).select(F.col("maille").alias("num_maille"), "insee_com", F.col("weight_fraction").alias(side))
     weights = broadcast_derived(weight(old, "w_old").join(weight(new, "w_new"), ["num_maille", "insee_com"], "full"))
-    daily = clean.select("num_maille", "date", "t_q").join(weights, "num_maille").groupBy("insee_com", "date").agg(
+    daily = A.by_municipal_day(clean.select("num_maille", "date", "t_q").join(weights, "num_maille")).groupBy("insee_com", "date").agg(
         weighted_mean_skip_missing("t_q", "w_old").alias("old"), weighted_mean_skip_missing("t_q", "w_new").alias("new"))
     temperatures = daily.where("old is not null and new is not null").groupBy("insee_com").agg(
         F.count(F.lit(1)).alias("n_days"), F.avg("old").alias("mean_old"), F.avg("new").alias("mean_new"),
