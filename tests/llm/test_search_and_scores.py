@@ -86,6 +86,20 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
         assert np.bitwise_count(folded[0] ^ folded[1]).sum() <= len(np.setxor1d(first, second))
 
 
+def test_texts_of_a_cluster_are_hashed_in_one_python_step(spark, monkeypatch):
+    steps = []
+
+    def watched(edges):
+        steps.append(edges._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython"))
+        return components(edges)
+
+    monkeypatch.setattr(shingle_join, "components", watched)
+    words = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, words), (2, words + " more"), (3, "other text")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in shingle_join.near_duplicate_groups(docs).collect()} == {1: 1, 2: 1, 3: 3}
+    assert steps == [0, 1]
+
+
 def test_different_texts_stay_under_a_shared_or_missing_id(spark):
     a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
     rows = [(None, a), (None, b), (None, b), (None, ""), (None, None), (1, c), (5, c), (5, d), (5, d), (7, a), (8, ""), (8, "")]

@@ -267,6 +267,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, size: int = S
         found = [shingles(t, size) for t in texts]
         return pd.DataFrame({"found": pd.array([_node(s) for s in found], dtype="Int64"), "shingles": [s.tobytes() for s in found]})
 
+    hashed = hashed.asNondeterministic()  # else the filter on `found` hashes every text once more, with a second Python worker for each task
     texts = _possible(docs.select("doc_id", "text"), members).join(members, "doc_id")
     placed = texts.select("node", "component", "block", "blocks", hashed("text").alias("_s")).where("node = _s.found")
     paired = placed.select("node", "component", "block", "_s.shingles", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
