@@ -124,3 +124,11 @@ def test_weather_is_dealt_by_municipal_day_before_it_is_summed(spark, small_dir,
     above_weights = re.split(r"Join \[num_maille", plan)[0]
     assert above_weights != plan
     assert re.findall(r"HashAggregate|Exchange hashpartitioning\(\w+", above_weights)[-1] == "Exchange hashpartitioning(insee_com"
+
+
+@pytest.mark.parametrize("query", [M.attach_region_query, boundaries.boundary_update_impact_query])
+def test_more_weather_is_dealt_to_more_tasks(spark, small_dir, query, monkeypatch):
+    monkeypatch.setattr(A, "WEATHER_ROWS_PER_TASK", 20)
+    tasks = spark.read.parquet(f"{small_dir}/weather_grid_raw.parquet").count() // 20
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(insee_com#\d+, date#\d+, (\d+)\)", plan)[1] == str(tasks)

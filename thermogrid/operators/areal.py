@@ -33,6 +33,10 @@ MIN_PIECE_AREA = 20000.0  # m²: a piece must cover half a 200 m square to stand
 # Municipalities too small for any piece of that size: their top-ranked piece is accepted.
 SMALL_MUNICIPALITY_EXCEPTIONS = ("66223", "33103")
 
+# Raw weather rows for each task that sums municipal days: what a task holds in memory stays the same as the weather grows.
+# Not fewer: from 200 tasks on, those that deal the rows out hold them in memory to sort them.
+WEATHER_ROWS_PER_TASK = 3_000_000
+
 # Output variable <- source column, for municipal and area daily values.
 DAILY_VALUES = {"temp_mean": "t_q", "temp_max": "tsup_h_q", "temp_min": "tinf_h_q", "wind": "ff_q", "hum": "hu_q"}
 
@@ -70,19 +74,27 @@ def overlay_weights(cells: DataFrame, municipalities: DataFrame, include: Sequen
     )
 
 
-def by_municipal_day(rows: DataFrame) -> DataFrame:
+def municipal_day_tasks(raw: DataFrame) -> int:
+    """How many tasks the municipal days of a raw weather table are dealt to. Only the row counts stored with the table's files are read."""
+    return max(raw.sparkSession.sparkContext.defaultParallelism, raw.count() // WEATHER_ROWS_PER_TASK)
+
+
+def by_municipal_day(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """`rows` dealt to tasks by municipality and day, to be aggregated there.
 
     A cell's row counts for several municipalities, and a task that cleans weather holds few rows of one municipal day. Partial sums
-    there would be more than the rows they come from, and all in memory at once.
+    there would be more than the rows they come from, and all in memory at once. Without `tasks` (see `municipal_day_tasks`), their number
+    is the session's, however many rows there are.
     """
-    return rows.repartition("insee_com", "date")
+    keys = ["insee_com", "date"]
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
-def weighted_overlay_daily(clean: DataFrame, weights: DataFrame) -> DataFrame:
+def weighted_overlay_daily(clean: DataFrame, weights: DataFrame, tasks: int | None = None) -> DataFrame:
     """Area-weighted municipal daily values from every clean row of the overlapping cells."""
     w = broadcast_derived(weights.select(F.col("maille").alias("num_maille"), "insee_com", "weight_fraction"))
-    return by_municipal_day(clean.select("num_maille", "date", *DAILY_VALUES.values()).join(w, "num_maille")).groupBy("insee_com", "date").agg(*[
+    rows = clean.select("num_maille", "date", *DAILY_VALUES.values()).join(w, "num_maille")
+    return by_municipal_day(rows, tasks).groupBy("insee_com", "date").agg(*[
         weighted_mean_skip_missing(src, "weight_fraction").alias(dst) for dst, src in DAILY_VALUES.items()
     ])
 

@@ -34,7 +34,7 @@ def _zero_below(value, least: float):
 
 
 def boundary_impact(old: DataFrame, new: DataFrame, cells: DataFrame, clean: DataFrame, include: Sequence[int] = EXTRA_CELLS,
-                    exclude: Sequence[int] = LEFT_OUT_CELLS) -> DataFrame:
+                    exclude: Sequence[int] = LEFT_OUT_CELLS, tasks: int | None = None) -> DataFrame:
     """Area, shift of the centre and area-weighted daily temperature of each municipality on two boundary layers.
 
     One pass over the weather serves both layers: each pair of cell and municipality carries its weight on either.
@@ -46,7 +46,7 @@ def boundary_impact(old: DataFrame, new: DataFrame, cells: DataFrame, clean: Dat
 
     weight = lambda layer, side: A.overlay_weights(cells, layer, include, exclude).select(F.col("maille").alias("num_maille"), "insee_com", F.col("weight_fraction").alias(side))
     weights = broadcast_derived(weight(old, "w_old").join(weight(new, "w_new"), ["num_maille", "insee_com"], "full"))
-    daily = A.by_municipal_day(clean.select("num_maille", "date", "t_q").join(weights, "num_maille")).groupBy("insee_com", "date").agg(
+    daily = A.by_municipal_day(clean.select("num_maille", "date", "t_q").join(weights, "num_maille"), tasks).groupBy("insee_com", "date").agg(
         weighted_mean_skip_missing("t_q", "w_old").alias("old"), weighted_mean_skip_missing("t_q", "w_new").alias("new"))
     temperatures = daily.where("old is not null and new is not null").groupBy("insee_com").agg(
         F.count(F.lit(1)).alias("n_days"), F.avg("old").alias("mean_old"), F.avg("new").alias("mean_new"),
@@ -90,7 +90,8 @@ def locate_grid_points(points: DataFrame, layer: DataFrame, commune_codes: DataF
 
 def boundary_update_impact_query(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Layers(spark, data_dir)
-    return boundary_impact(t.municipalities, t.municipalities_revised, t.grid_cells, W.clean_weather(t.weather_grid_raw, t.grid_points))
+    return boundary_impact(t.municipalities, t.municipalities_revised, t.grid_cells, W.clean_weather(t.weather_grid_raw, t.grid_points),
+                           tasks=A.municipal_day_tasks(t.weather_grid_raw))
 
 
 def population_on_revised_boundaries_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

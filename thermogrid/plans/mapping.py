@@ -35,7 +35,7 @@ def overlay_weights_query(spark: SparkSession, data_dir: str, include: Sequence[
 def weighted_overlay_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Layers(spark, data_dir)
     clean = clean_weather(t.weather_grid_raw, t.grid_points)
-    return A.weighted_overlay_daily(clean, A.overlay_weights(t.grid_cells, t.municipalities))
+    return A.weighted_overlay_daily(clean, A.overlay_weights(t.grid_cells, t.municipalities), A.municipal_day_tasks(t.weather_grid_raw))
 
 
 def attach_region_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,7 +150,7 @@ def compare_mapping_methods_query(spark: SparkSession, data_dir: str) -> DataFra
     t = Layers(spark, data_dir)
     clean = materialize(W.clean_weather(t.weather_grid_raw, t.grid_points))
     centroid = A.area_daily(A.centroid_daily(assign_cell_query(spark, data_dir), clean), t.commune_codes, t.commune_population)
-    municipal = A.weighted_overlay_daily(clean, A.overlay_weights(t.grid_cells, t.municipalities))
+    municipal = A.weighted_overlay_daily(clean, A.overlay_weights(t.grid_cells, t.municipalities), A.municipal_day_tasks(t.weather_grid_raw))
     return compare_methods(centroid, A.area_daily(municipal, t.commune_codes, t.commune_population, {c: c for c in A.DAILY_VALUES}))
 
 
